@@ -55,18 +55,50 @@ def traffic_metrics(transactions: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def approx_traffic_metrics(transactions: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
-    """Like ``traffic_metrics`` with HyperLogLog++ estimates for the two distinct counts.
+# log2 of the number of HLL buckets: relative standard error about 1.04 / sqrt(2 ** 14) = 0.8%.
+SKETCH_LG_K = 14
 
-    Sketches merge map-side, so the plan needs no per-session shuffle.
+
+def traffic_sketches(transactions: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per key combination: mergeable HLL sketches of sessions and visitors, and exact rows.
+
+    Sketches of disjoint slices (days, batches) merge with ``merge_traffic_sketches``,
+    so a long history can be rolled up without rereading its events.
     """
     return transactions.groupBy(*keys).agg(
-        F.approx_count_distinct("short_term", rsd).alias("access_cnts"),
-        F.approx_count_distinct("long_term", rsd).alias("access_users"),
+        F.hll_sketch_agg("short_term", lg_k).alias("sessions_sketch"),
+        F.hll_sketch_agg("long_term", lg_k).alias("visitors_sketch"),
         F.count(F.lit(1)).alias("page_views"),
     )
 
 
+def merge_traffic_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Union sketches of the same key combination."""
+    return sketches.groupBy(*keys).agg(
+        F.hll_union_agg("sessions_sketch", True).alias("sessions_sketch"),
+        F.hll_union_agg("visitors_sketch", True).alias("visitors_sketch"),
+        F.sum("page_views").cast("long").alias("page_views"),
+    )
+
+
+def estimate_traffic(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    return sketches.select(
+        *keys,
+        F.hll_sketch_estimate("sessions_sketch").alias("access_cnts"),
+        F.hll_sketch_estimate("visitors_sketch").alias("access_users"),
+        "page_views",
+    )
+
+
+def approx_traffic_metrics(transactions: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Like ``traffic_metrics`` with HyperLogLog estimates for the two distinct counts.
+
+    The sketches (Apache DataSketches HLL) merge map-side, so the plan needs no
+    per-session shuffle; small sets are counted almost exactly.
+    """
+    return estimate_traffic(traffic_sketches(transactions, keys, lg_k), keys)
+
+
 def with_views_per_user(metrics: DataFrame) -> DataFrame:
     """pv_per_user = page_views / access_users as a double; NULL when there are no visitors."""
     return metrics.withColumn("pv_per_user", F.try_divide(F.col("page_views"), F.col("access_users")).cast("double"))

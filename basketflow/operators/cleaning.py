@@ -69,13 +69,16 @@ def flatten_details(df: DataFrame) -> DataFrame:
     """Replace ``details`` with the eight product columns, placed after the other columns.
 
     String fields keep JSON strings only; quantity keeps JSON integers and
-    integer text. Missing keys, JSON nulls and non-object text give NULL.
+    integer text. Missing keys, JSON nulls and non-object text give NULL. The
+    text is parsed once per row, in its own projection.
     """
-    parsed = jd.parse_object(F.col("details"))
+    others = [c for c in df.columns if c != "details"]
+    parsed_name = "__details_variant"
+    with_variant = df.select(*others, jd.parse_object(F.col("details")).alias(parsed_name))
+    parsed = F.col(parsed_name)
     product = [jd.text_field(parsed, k).alias(k) for k in jd.PRODUCT_TEXT_FIELDS]
     quantity = jd.integer_field(parsed, "quantity").alias("quantity")
-    others = [c for c in df.columns if c != "details"]
-    return df.select(*others, *product, quantity)
+    return with_variant.select(*others, *product, quantity)
 
 
 def parse_prices(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@
 Distinct counts cannot be summed across days or products, so every report
 recomputes from events; Spark plans each exact distinct count as a two-phase
 aggregation keyed by (group, session), which spreads even a hot group over
-many tasks. The ``_approx`` variants use mergeable HyperLogLog++ sketches.
+many tasks. The ``_approx`` variants use mergeable HyperLogLog sketches (Apache DataSketches).
 """
 
 from __future__ import annotations
