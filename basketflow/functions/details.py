@@ -28,36 +28,44 @@ def parse_object(details: Column) -> Column:
     return F.try_parse_json(details)
 
 
-def field(parsed: Column, key: str) -> Column:
-    """The variant value under ``key``, falling back to its misspelt key when absent.
+def _lookup(parsed: Column, key: str) -> Column:
+    """The variant under ``key``: SQL NULL when absent, a null variant for JSON null."""
+    return F.call_function("variant_get", parsed, F.lit(f"$.{key}"))
 
-    An absent key gives SQL NULL while a JSON null gives a null variant, so the
-    fallback applies only when the key is missing.
-    """
-    value = F.call_function("variant_get", parsed, F.lit(f"$.{key}"))
+
+def _kind(parsed: Column, key: str) -> Column:
+    return F.schema_of_variant(_lookup(parsed, key))
+
+
+def _with_fallback(parsed: Column, key: str, read) -> Column:
+    """``read(key)``, or ``read(fallback)`` when ``key`` is absent (a JSON null is not absent)."""
     fallback = KEY_FALLBACKS.get(key)
-    if fallback is not None:
-        value = F.coalesce(value, F.call_function("variant_get", parsed, F.lit(f"$.{fallback}")))
-    return value
+    if fallback is None:
+        return read(key)
+    return F.when(_lookup(parsed, key).isNotNull(), read(key)).otherwise(read(fallback))
 
 
 def text_field(parsed: Column, key: str) -> Column:
     """The value under ``key`` when it is a JSON string, else NULL."""
-    value = field(parsed, key)
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    def read(k):
+        return F.when(_kind(parsed, k) == "STRING", F.try_variant_get(parsed, f"$.{k}", "string"))
+    return _with_fallback(parsed, key, read)
 
 
 def integer_field(parsed: Column, key: str) -> Column:
     """The value under ``key`` when it is a JSON integer or a string of a signed integer."""
-    value = field(parsed, key)
-    kind = F.schema_of_variant(value)
-    as_text = F.variant_get(value, "$", "string")
-    return (
-        F.when(kind.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(value, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint"))
-    )
+    def read(k):
+        kind = _kind(parsed, k)
+        text = F.try_variant_get(parsed, f"$.{k}", "string")
+        return (F.when(kind.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(parsed, f"$.{k}", "bigint"))
+                .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
+    return _with_fallback(parsed, key, read)
+
+
+# A JSON object with no keys is '{' and '}' with only JSON whitespace around and between.
+EMPTY_OBJECT = r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*\z"
 
 
 def is_empty_object(details: Column) -> Column:
-    """True when the text is a JSON object with no keys, such as '{}'."""
-    return F.coalesce(F.schema_of_variant(parse_object(details)) == "OBJECT<>", F.lit(False))
+    """True when the text is a JSON object with no keys, such as '{}'; exact, without parsing."""
+    return F.coalesce(details.rlike(EMPTY_OBJECT), F.lit(False))

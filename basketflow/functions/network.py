@@ -25,7 +25,8 @@ def is_blocked_text(ip: Column, blocklist: list[str] | None = None) -> Column:
 
 def ipv4_number(ip: Column) -> Column:
     """The address as a 32-bit number, or NULL when the text is not a dotted IPv4 address."""
-    octets = [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
+    parts = F.split(ip, r"\.", 4)
+    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
     valid = ip.rlike(IPV4_PATTERN) & reduce(lambda a, b: a & b, [o <= 255 for o in octets])
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(valid, number)

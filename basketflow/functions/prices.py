@@ -21,9 +21,10 @@ REPAIR_RATIO = 0.1
 
 def money_to_double(text: Column) -> Column:
     """Parse money text such as '$1,234.56' into a double; NULL when it does not parse."""
-    plain = F.regexp_replace(text, ",", "")
+    plain = F.replace(text, F.lit(","), F.lit(""))
+    # No match extracts '', which fails the number shape like any other non-number.
     capture = F.trim(F.regexp_extract(plain, MONEY_PATTERN, 1))
-    return F.when(plain.rlike(MONEY_PATTERN) & capture.rlike(NUMBER_SHAPE), capture.try_cast("double"))
+    return F.when(capture.rlike(NUMBER_SHAPE), capture.try_cast("double"))
 
 
 def repaired_original_price(original: Column, special: Column, ratio: float = REPAIR_RATIO) -> Column:
