@@ -57,10 +57,19 @@ def latest_users(users_with_id: DataFrame) -> DataFrame:
 
 
 def product_stats(transactions: DataFrame, as_of=None, approx: bool = False) -> DataFrame:
-    """Traffic per (main, category, product_type) over events with a main group."""
+    """Traffic per (main, category, product_type) over events with a main group.
+
+    Groups with a NULL main are dropped after the aggregation, which gives the
+    same rows as filtering events first. A plain filter on ``main`` would be
+    pushed below the projection that extracts it from ``details``, so every
+    document would be parsed twice; tying the test to an aggregate keeps it
+    above the aggregation.
+    """
     metrics = activity.approx_traffic_metrics if approx else activity.traffic_metrics
+    has_main = F.when(F.col("page_views") > 0, F.col("main").isNotNull())
     return (
-        metrics(transactions.where(F.col("main").isNotNull()), PRODUCT_KEYS)
+        metrics(transactions, PRODUCT_KEYS)
+        .where(has_main)
         .transform(activity.with_views_per_user)
         .withColumn("stamp", F.lit(timeutil.month_stamp(as_of)))
         .select(*PRODUCT_KEYS, *METRICS, "stamp")
