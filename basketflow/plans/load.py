@@ -10,6 +10,7 @@ staged files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, so
 
 
 def new_warehouse(spark: SparkSession, run_dir: str) -> Warehouse:
-    name = "wh_" + run_dir.rstrip("/").rsplit("-", 1)[-1]
-    return Warehouse(spark, name, f"{run_dir}/warehouse")
+    """A warehouse database of its own, stored under <run_dir>/warehouse."""
+    return Warehouse(spark, f"wh_{uuid.uuid4().hex[:16]}", f"{run_dir}/warehouse")
 
 
 def ingest_and_load(spark: SparkSession, tables_dir: str, run_dir: str, warehouse: Warehouse, source: str,
