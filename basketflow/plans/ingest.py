@@ -19,7 +19,7 @@ from ..schemas import DOCUMENT_SOURCES, PRODUCT_DOC_SCHEMA, TRANSACTION_CONTRACT
 from ..sources import staging
 from ..sources.documents import scan_documents
 from ..workdirs import new_run_dir
-from . import DEFAULT_AS_OF
+from . import DEFAULT_AS_OF, run_concurrently
 from . import reference_sql as rs
 
 # Source name -> cleaner. Sources without a cleaner are staged unchanged.
@@ -77,14 +77,17 @@ def registry_sources(spark: SparkSession, tables_dir: str, name: str = "sources"
 
 def ingest_sources(spark: SparkSession, tables_dir: str, staging_root: str, as_of,
                    registry_name: str = "sources") -> DataFrame:
-    """Ingest each distinct listed source once; one row per source: source, batch_date, rows."""
+    """Ingest each distinct listed source once; one row per source: source, batch_date, rows.
+
+    The sources are independent jobs and run concurrently.
+    """
     batch = timeutil.batch_date(as_of)
-    results = []
-    for source in registry_sources(spark, tables_dir, registry_name):
-        rows = 0
-        if source in DOCUMENT_SOURCES and source in STAGED_SCHEMAS:
-            _, rows = ingest_source(spark, tables_dir, staging_root, source, as_of)
-        results.append((source, batch, rows))
+    sources = registry_sources(spark, tables_dir, registry_name)
+    staged = run_concurrently({
+        source: (lambda s=source: ingest_source(spark, tables_dir, staging_root, s, as_of)[1])
+        for source in sources if source in DOCUMENT_SOURCES and source in STAGED_SCHEMAS
+    })
+    results = [(source, batch, staged.get(source, 0)) for source in sources]
     return spark.createDataFrame(results, INGEST_RESULT_SCHEMA)
 
 

@@ -16,7 +16,7 @@ from ..functions import timeutil
 from ..schemas import REPORT_SCHEMAS, RUN_COLUMN
 from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
-from . import DEFAULT_AS_OF
+from . import DEFAULT_AS_OF, run_concurrently
 from . import load as ld_sql
 from . import reference_sql as rs
 from . import reports as rp
@@ -39,20 +39,31 @@ def build_reports(transactions: DataFrame, users: DataFrame, as_of) -> dict[str,
     }
 
 
+def report_table_schema(name: str) -> StructType:
+    return StructType(REPORT_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
+
+
 def materialize_report(warehouse: Warehouse, name: str, report: DataFrame, run_date: str) -> int:
     """Append a report's rows, stamped with run_date, to its table (created when absent)."""
-    schema = StructType(REPORT_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
-    observed = warehouse.append(name, report.withColumn(RUN_COLUMN, F.lit(run_date)), schema, RUN_COLUMN)
+    observed = warehouse.append(name, report.withColumn(RUN_COLUMN, F.lit(run_date)),
+                                report_table_schema(name), RUN_COLUMN)
     return int(observed.get["rows"])
 
 
 def materialize_reports(spark: SparkSession, warehouse: Warehouse, transactions: DataFrame, users: DataFrame,
                         as_of) -> DataFrame:
-    """Append all three reports; one row per report: report, run_date, rows appended."""
+    """Append all three reports; one row per report: report, run_date, rows appended.
+
+    Tables are created first, then the three independent report jobs run concurrently.
+    """
     run = timeutil.run_date(as_of)
-    counts = [(name, run, materialize_report(warehouse, name, df, run))
-              for name, df in build_reports(transactions, users, as_of).items()]
-    return spark.createDataFrame(counts, REPORT_RESULT_SCHEMA)
+    reports = build_reports(transactions, users, as_of)
+    for name in reports:
+        warehouse.ensure_table(name, report_table_schema(name), RUN_COLUMN)
+    rows = run_concurrently({
+        name: (lambda n=name, df=df: materialize_report(warehouse, n, df, run)) for name, df in reports.items()
+    })
+    return spark.createDataFrame([(name, run, rows[name]) for name in reports], REPORT_RESULT_SCHEMA)
 
 
 def end_to_end_reports(spark: SparkSession, tables_dir: str, run_dir: str, as_of) -> tuple[DataFrame, Warehouse]:
@@ -61,9 +72,10 @@ def end_to_end_reports(spark: SparkSession, tables_dir: str, run_dir: str, as_of
     warehouse = new_warehouse(spark, run_dir)
     staged = {row["source"]: row["batch_date"] for row in
               ingest_sources(spark, tables_dir, staging_root, as_of).collect()}
-    for source in ("user", "transaction"):
-        if source in staged:
-            load_staged(spark, warehouse, staging_root, source, staged[source])
+    run_concurrently({
+        source: (lambda s=source: load_staged(spark, warehouse, staging_root, s, staged[s]))
+        for source in ("user", "transaction") if source in staged
+    })
     for name in ("user", "transaction"):
         if not warehouse.exists(name):
             warehouse.ensure_table(name, table_schema(CONTRACTS[name]), "batch_date")
