@@ -1,8 +1,9 @@
 """Typed access to the JSON ``details`` object of an event document.
 
-The text is parsed once into a VARIANT, which keeps the JSON type of every
-value, so a string price can be told apart from a JSON number and an integer
-quantity from a fractional one.
+The text is parsed once into a struct of VARIANT values, one per key that the
+cleaning reads. A VARIANT keeps the JSON type of its value, so a string price
+can be told apart from a JSON number and an integer quantity from a
+fractional one.
 """
 
 from __future__ import annotations
@@ -28,15 +29,33 @@ def parse_object(details: Column) -> Column:
     return F.try_parse_json(details)
 
 
+# Keys read from ``details``: the product columns, quantity and their misspelt aliases.
+DETAIL_KEYS: list[str] = PRODUCT_TEXT_FIELDS + ["quantity"] + list(KEY_FALLBACKS.values())
+
+
+def parse_fields(details: Column, keys: list[str] | None = None) -> Column:
+    """A struct with one VARIANT per key, parsed from the details text in one pass.
+
+    Only the listed keys are materialised. An absent key is SQL NULL, a JSON null
+    is a null variant, and text that is not a JSON object gives a NULL struct.
+    """
+    keys = DETAIL_KEYS if keys is None else keys
+    return F.from_json(details, ", ".join(f"`{k}` variant" for k in keys))
+
+
 def _lookup(parsed: Column, key: str) -> Column:
-    """The variant under ``key``: SQL NULL when absent, a null variant for JSON null."""
-    return F.call_function("variant_get", parsed, F.lit(f"$.{key}"))
+    """The variant under ``key`` of a struct from ``parse_fields``."""
+    return parsed.getField(key)
 
 
 def _kind(parsed: Column, key: str) -> Column:
     return F.schema_of_variant(_lookup(parsed, key))
 
 
+def _as(parsed: Column, key: str, dtype: str) -> Column:
+    return F.try_variant_get(_lookup(parsed, key), "$", dtype)
+
+
 def _with_fallback(parsed: Column, key: str, read) -> Column:
     """``read(key)``, or ``read(fallback)`` when ``key`` is absent (a JSON null is not absent)."""
     fallback = KEY_FALLBACKS.get(key)
@@ -48,7 +67,7 @@ def _with_fallback(parsed: Column, key: str, read) -> Column:
 def text_field(parsed: Column, key: str) -> Column:
     """The value under ``key`` when it is a JSON string, else NULL."""
     def read(k):
-        return F.when(_kind(parsed, k) == "STRING", F.try_variant_get(parsed, f"$.{k}", "string"))
+        return F.when(_kind(parsed, k) == "STRING", _as(parsed, k, "string"))
     return _with_fallback(parsed, key, read)
 
 
@@ -56,8 +75,8 @@ def integer_field(parsed: Column, key: str) -> Column:
     """The value under ``key`` when it is a JSON integer or a string of a signed integer."""
     def read(k):
         kind = _kind(parsed, k)
-        text = F.try_variant_get(parsed, f"$.{k}", "string")
-        return (F.when(kind.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(parsed, f"$.{k}", "bigint"))
+        text = _as(parsed, k, "string")
+        return (F.when(kind.isin(*INTEGER_VARIANT_TYPES), _as(parsed, k, "bigint"))
                 .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
     return _with_fallback(parsed, key, read)
 

@@ -74,7 +74,7 @@ def flatten_details(df: DataFrame) -> DataFrame:
     """
     others = [c for c in df.columns if c != "details"]
     parsed_name = "__details_variant"
-    with_variant = df.select(*others, jd.parse_object(F.col("details")).alias(parsed_name))
+    with_variant = df.select(*others, jd.parse_fields(F.col("details")).alias(parsed_name))
     parsed = F.col(parsed_name)
     product = [jd.text_field(parsed, k).alias(k) for k in jd.PRODUCT_TEXT_FIELDS]
     quantity = jd.integer_field(parsed, "quantity").alias("quantity")
