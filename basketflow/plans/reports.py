@@ -17,15 +17,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ..functions import timeutil
 from ..operators import activity, cleaning, contracts, latest
 from ..schemas import TRANSACTION_CONTRACT, USER_COLUMNS, USER_CONTRACT
 from ..sources.documents import scan_documents
+from ..workdirs import new_run_dir
 from . import DEFAULT_AS_OF
 from . import reference_sql as rs
+from .load import new_warehouse
 
 PRODUCT_KEYS = ["main", "category", "product_type"]
+
+VIEW_SKETCH_SCHEMA = StructType([
+    StructField("access_day", StringType()),
+    StructField("sessions_sketch", BinaryType()),
+    StructField("visitors_sketch", BinaryType()),
+    StructField("page_views", LongType()),
+    StructField("batch_date", StringType()),
+])
 METRICS = ["access_cnts", "access_users", "page_views", "pv_per_user"]
 
 
@@ -91,6 +102,27 @@ def view_stats(transactions: DataFrame, approx: bool = False) -> DataFrame:
     )
 
 
+def view_sketches(transactions: DataFrame, batch_column: str = "batch_date") -> DataFrame:
+    """Per (batch, access_day): HLL sketches of sessions and visitors and exact page views.
+
+    Batches are disjoint slices of events (such as load days), so stored
+    sketches of past batches never need their events again.
+    """
+    return activity.traffic_sketches(transactions, [batch_column, "access_day"])
+
+
+def view_stats_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Daily traffic estimated from stored batch sketches, ascending with NULL first."""
+    merged = activity.merge_traffic_sketches(sketches, ["access_day"])
+    return (
+        activity.estimate_traffic(merged, ["access_day"])
+        .transform(activity.with_views_per_user)
+        .withColumnRenamed("access_day", "stamp")
+        .select("stamp", *METRICS)
+        .orderBy(F.asc_nulls_first("stamp"))
+    )
+
+
 # ---------------------------------------------------------------- jobs over raw exports
 
 def _tx(spark, tables_dir):
@@ -136,6 +168,23 @@ def view_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_stats(warehouse_transactions(_tx(spark, tables_dir)), approx=True)
 
 
+def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic from per-load-day sketches stored in a warehouse table, then merged.
+
+    Each event belongs to the batch of the day after its last_updated date (the
+    daily load that picks it up); the sketches of every batch are written once
+    to a sketch table partitioned by batch_date, and the report merges them.
+    """
+    transactions = warehouse_transactions(_tx(spark, tables_dir)).withColumn(
+        "batch_date", F.date_format(F.date_add(F.to_date("last_updated"), 1), "yyyy-MM-dd"))
+    warehouse = new_warehouse(spark, new_run_dir(spark, "view-sketches"))
+    sketches = view_sketches(transactions)
+    warehouse.replace_batches("view_sketches", sketches.select(
+        "access_day", "sessions_sketch", "visitors_sketch", "page_views", "batch_date"),
+        VIEW_SKETCH_SCHEMA, "batch_date")
+    return view_stats_from_sketches(warehouse.table("view_sketches"))
+
+
 def view_stats_excluding_crawlers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily traffic without events whose agent contains a crawler token."""
     return view_stats(cleaning.drop_crawlers(warehouse_transactions(_tx(spark, tables_dir))))

@@ -80,6 +80,7 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("approx_job,exact_sql,keys", [
     (rp.view_stats_approx_job, rp.VIEW_STATS_SQL, ["stamp"]),
+    (rp.view_stats_from_sketches_job, rp.VIEW_STATS_SQL, ["stamp"]),
     (rp.product_stats_approx_job, rp.PRODUCT_STATS_SQL, ["main", "category", "product_type"]),
 ])
 def test_approx_reports_within_five_percent(spark, sf001, con, approx_job, exact_sql, keys):

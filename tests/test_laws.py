@@ -78,3 +78,8 @@ def test_latest_record_is_the_newest(spark, sf001):
     joined = picked.join(newest, "user_id")
     assert joined.where(~F.col("last_updated").eqNullSafe(F.col("m"))).count() == 0
     assert picked.count() == newest.count()
+
+
+def test_merged_batch_sketches_equal_one_sketch(spark, sf001):
+    direct = rows_of(rp.view_stats_approx_job(spark, sf001))
+    assert rows_of(rp.view_stats_from_sketches_job(spark, sf001)) == direct
