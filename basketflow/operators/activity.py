@@ -7,6 +7,8 @@ as a single account holding a large share of all events.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,27 @@ def approx_traffic_metrics(transactions: DataFrame, keys: list[str], lg_k: int =
 def with_views_per_user(metrics: DataFrame) -> DataFrame:
     """pv_per_user = page_views / access_users as a double; NULL when there are no visitors."""
     return metrics.withColumn("pv_per_user", F.try_divide(F.col("page_views"), F.col("access_users")).cast("double"))
+
+
+# Funnel steps: output column and the exact action that marks it.
+FUNNEL_STEPS: list[tuple[str, str]] = [("viewers", "view"), ("cart_adders", "add_to_cart"), ("purchasers", "purchase")]
+
+
+def action_funnel(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key combination: accounts that viewed, added to cart and purchased, and accounts
+    that did all three.
+
+    Flags are first reduced to one row per (keys, account), an aggregation that
+    merges map-side, so a hot account costs one row per task; the second
+    aggregation then only sums flags.
+    """
+    flags = [F.max(F.when(F.col("action") == action, F.lit(1)).otherwise(F.lit(0))).alias(name)
+             for name, action in FUNNEL_STEPS]
+    per_account = transactions.where(F.col("user_id").isNotNull()).groupBy(*keys, "user_id").agg(*flags)
+    all_steps = reduce(lambda a, b: a * b, [F.col(name) for name, _ in FUNNEL_STEPS])
+    return (
+        per_account.groupBy(*keys)
+        .agg(*[F.sum(name).cast("long").alias(name) for name, _ in FUNNEL_STEPS],
+             F.sum(all_steps).cast("long").alias("full_funnel"))
+        .withColumn("purchase_rate", F.try_divide(F.col("purchasers"), F.col("viewers")).cast("double"))
+    )

@@ -8,14 +8,12 @@ except the latest-row picks, which aggregate per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, contracts, latest
-from ..schemas import STRICT_TRANSACTION_CONTRACT, TRANSACTION_COLUMNS, TRANSACTION_CONTRACT
+from ..schemas import STRICT_TRANSACTION_CONTRACT, TRANSACTION_CONTRACT
 from ..sources.documents import scan_documents
 from ..functions import timeutil
 from ..functions.details import PRODUCT_TEXT_FIELDS
-from ..functions.network import BLOCKED_ADDRESSES
 from . import DEFAULT_AS_OF
 from . import reference_sql as rs
 

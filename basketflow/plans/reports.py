@@ -190,6 +190,12 @@ def view_stats_excluding_crawlers_job(spark: SparkSession, tables_dir: str) -> D
     return view_stats(cleaning.drop_crawlers(warehouse_transactions(_tx(spark, tables_dir))))
 
 
+def action_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily funnel over warehouse events: viewers, cart adders, purchasers, all three."""
+    funnel = activity.action_funnel(warehouse_transactions(_tx(spark, tables_dir)), ["access_day"])
+    return funnel.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
+
+
 def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_activity(cleaning.clean_transactions(_tx(spark, tables_dir)))
 
@@ -254,6 +260,20 @@ SELECT a.user_id, u.country, a.access_cnts, a.is_purchase
 FROM ({USER_ACTIVITY_SQL}) a LEFT JOIN ({rs.CLEAN_USERS}) u ON a.user_id = u.user_id
 """
 
+ACTION_FUNNEL_SQL = f"""
+WITH per_account AS (
+    SELECT access_day, user_id,
+           max(CASE WHEN action = 'view' THEN 1 ELSE 0 END) AS v,
+           max(CASE WHEN action = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+           max(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS p
+    FROM ({rs.WAREHOUSE_TRANSACTIONS}) WHERE user_id IS NOT NULL GROUP BY access_day, user_id
+)
+SELECT access_day AS stamp, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BIGINT) AS cart_adders,
+       CAST(sum(p) AS BIGINT) AS purchasers, CAST(sum(v * c * p) AS BIGINT) AS full_funnel,
+       CAST(sum(p) AS DOUBLE) / NULLIF(sum(v), 0) AS purchase_rate
+FROM per_account GROUP BY access_day ORDER BY stamp NULLS FIRST
+"""
+
 TRAFFIC_METRICS_SQL = f"""
 SELECT device, source, access_cnts, access_users, page_views
 FROM ({rs.traffic(rs.WAREHOUSE_TRANSACTIONS, ['device', 'source'])})

@@ -34,6 +34,7 @@ CASES = {
     "latest_user_profile": (cl.latest_user_profile_job, cl.LATEST_USER_PROFILE_SQL, None),
     "latest_product_record": (cl.latest_product_record_job, cl.LATEST_PRODUCT_RECORD_SQL,
                               ["product_id", "_id", "last_updated"]),
+    "action_funnel": (rp.action_funnel_job, rp.ACTION_FUNNEL_SQL, None),
     "user_activity": (rp.user_activity_job, rp.USER_ACTIVITY_SQL, None),
     "join_user_country": (rp.join_user_country_job, rp.JOIN_USER_COUNTRY_SQL, None),
     "traffic_metrics": (rp.traffic_metrics_job, rp.TRAFFIC_METRICS_SQL, None),

@@ -83,3 +83,9 @@ def test_latest_record_is_the_newest(spark, sf001):
 def test_merged_batch_sketches_equal_one_sketch(spark, sf001):
     direct = rows_of(rp.view_stats_approx_job(spark, sf001))
     assert rows_of(rp.view_stats_from_sketches_job(spark, sf001)) == direct
+
+
+def test_full_funnel_is_within_every_step(spark, sf001):
+    bad = rp.action_funnel_job(spark, sf001).where(
+        "full_funnel > viewers OR full_funnel > cart_adders OR full_funnel > purchasers")
+    assert bad.count() == 0
