@@ -48,16 +48,19 @@ def extract(spark: SparkSession, tables_dir: str, source: str, as_of) -> DataFra
     return cleaner(window) if cleaner else window
 
 
-def ingest_source(spark: SparkSession, tables_dir: str, staging_root: str, source: str, as_of) -> tuple[str, int]:
+def ingest_source(spark: SparkSession, tables_dir: str, staging_root: str, source: str, as_of,
+                  fmt: str = "csv") -> tuple[str, int]:
     """Stage one window of ``source`` under <staging_root>/<source>/<batch_date>; returns (path, rows)."""
     batch = timeutil.batch_date(as_of)
-    path, observed = staging.stage_csv(extract(spark, tables_dir, source, as_of), staging_root, source, batch)
+    path, observed = staging.stage_batch(extract(spark, tables_dir, source, as_of), staging_root, source, batch,
+                                         fmt)
     return path, int(observed.get["rows"])
 
 
-def staged_batch(spark: SparkSession, staging_root: str, source: str, as_of) -> DataFrame:
+def staged_batch(spark: SparkSession, staging_root: str, source: str, as_of, fmt: str = "csv") -> DataFrame:
     """A staged batch read back with its typed schema."""
-    return staging.read_staged(spark, staging_root, source, timeutil.batch_date(as_of), STAGED_SCHEMAS[source])
+    return staging.read_staged(spark, staging_root, source, timeutil.batch_date(as_of), STAGED_SCHEMAS[source],
+                               fmt)
 
 
 def registry_sources(spark: SparkSession, tables_dir: str, name: str = "sources") -> list[str]:

@@ -53,9 +53,9 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, contract: TableContract,
 
 
 def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, source: str, batch_date: str,
-                replace: bool = False) -> tuple[int, int]:
+                replace: bool = False, fmt: str = "csv") -> tuple[int, int]:
     contract = CONTRACTS[source]
-    batch = staging.read_staged(spark, staging_root, source, batch_date, contract.stored_schema())
+    batch = staging.read_staged(spark, staging_root, source, batch_date, contract.stored_schema(), fmt)
     return load_batch(warehouse, batch, contract, batch_date, replace)
 
 
@@ -65,11 +65,11 @@ def new_warehouse(spark: SparkSession, run_dir: str) -> Warehouse:
 
 
 def ingest_and_load(spark: SparkSession, tables_dir: str, run_dir: str, warehouse: Warehouse, source: str,
-                    as_of, replace: bool = False) -> tuple[int, int]:
+                    as_of, replace: bool = False, fmt: str = "csv") -> tuple[int, int]:
     """Ingest one window of ``source`` to staging, then load the staged batch."""
     staging_root = f"{run_dir}/staging"
-    ingest_source(spark, tables_dir, staging_root, source, as_of)
-    return load_staged(spark, warehouse, staging_root, source, timeutil.batch_date(as_of), replace)
+    ingest_source(spark, tables_dir, staging_root, source, as_of, fmt)
+    return load_staged(spark, warehouse, staging_root, source, timeutil.batch_date(as_of), replace, fmt)
 
 
 def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_day, last_day) -> tuple[int, int]:

@@ -40,10 +40,27 @@ def stage_csv(df: DataFrame, root: str, source: str, batch_date: str) -> tuple[s
     Returns the batch path and an Observation holding the number of rows written,
     counted during the write itself.
     """
+    return stage_batch(df, root, source, batch_date, "csv")
+
+
+def stage_batch(df: DataFrame, root: str, source: str, batch_date: str,
+                fmt: str = "csv") -> tuple[str, Observation]:
+    """Write one batch under <root>/<source>/<batch_date> as ``fmt`` ('csv' or 'parquet').
+
+    CSV is the interchange format; Parquet suits very large batches, because
+    its files split on read and keep their types. Timestamps are stored as
+    fixed-format text in both, as in the warehouse.
+    """
     path = batch_path(root, source, batch_date)
     observed = Observation(f"stage_{source}")
     stored = as_stored_text(df).observe(observed, F.count(F.lit(1)).alias("rows"))
-    stored.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = stored.write.mode("overwrite")
+    if fmt == "csv":
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported staging format: {fmt!r}")
     return path, observed
 
 
@@ -65,9 +82,17 @@ def _typed(column, field: StructField):
     return text.try_cast(field.dataType)
 
 
-def read_staged(spark: SparkSession, root: str, source: str, batch_date: str, schema: StructType) -> DataFrame:
+def read_staged(spark: SparkSession, root: str, source: str, batch_date: str, schema: StructType,
+                fmt: str = "csv") -> DataFrame:
     """A staged batch read back with ``schema`` (timestamps parsed from their text form)."""
-    return load_csv(spark, batch_path(root, source, batch_date), schema)
+    path = batch_path(root, source, batch_date)
+    if fmt == "csv":
+        return load_csv(spark, path, schema)
+    stored = StructType([StructField(f.name, StringType() if isinstance(f.dataType, TimestampNTZType)
+                                     else f.dataType) for f in schema.fields])
+    raw = spark.read.schema(stored).parquet(path)
+    return raw.select(*[text_timestamp(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+                        else F.col(f.name) for f in schema.fields])
 
 
 def publish_zone(df: DataFrame, root: str, source: str, batch_date: str,

@@ -112,3 +112,20 @@ def test_warehouse_rejects_bad_names(spark, scratch):
         warehouse.qualified("x; drop")
     with pytest.raises(AnalysisException):
         warehouse.table("absent").count()
+
+
+def test_parquet_staging_round_trip(spark, scratch):
+    path, observed = staging.stage_batch(_users(spark), scratch, "user", "2024-03-11", "parquet")
+    assert observed.get["rows"] == 4
+    back = staging.read_staged(spark, scratch, "user", "2024-03-11", USER_CONTRACT.schema(), "parquet")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(ODD_USERS, key=str)
+
+
+def test_parquet_and_csv_loads_agree(spark, sf001, scratch):
+    from basketflow.plans.load import ingest_and_load
+    counts = {}
+    for fmt in ("csv", "parquet"):
+        run = os.path.join(scratch, f"run-{fmt}")
+        warehouse = new_warehouse(spark, run)
+        counts[fmt] = ingest_and_load(spark, sf001, run, warehouse, "transaction", "2024-03-10", fmt=fmt)
+    assert counts["csv"] == counts["parquet"]
