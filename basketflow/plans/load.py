@@ -72,26 +72,33 @@ def ingest_and_load(spark: SparkSession, tables_dir: str, run_dir: str, warehous
     return load_staged(spark, warehouse, staging_root, source, timeutil.batch_date(as_of), replace, fmt)
 
 
-def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_day, last_day) -> tuple[int, int]:
+def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_day, last_day,
+             staging_root: str) -> tuple[int, int]:
     """Rebuild the transaction table from the daily windows [d, d + 1 day), first_day <= d <= last_day.
 
     All windows run as one job: each event's batch is the day after its
-    last_updated date, and a dynamic partition overwrite replaces exactly the
-    batches written, so rerunning a day replaces that day's batch only. Windows
-    do not overlap, so no event is loaded twice.
+    last_updated date. The cleaned windows are staged once as Parquet,
+    partitioned by batch, and the accepted rows and the rejects are loaded from
+    that staged copy, so cleaning runs once. Dynamic partition overwrite
+    replaces exactly the batches written, so rerunning a day replaces that
+    day's batch only. Windows do not overlap, so no event is loaded twice.
     """
     start = timeutil.to_datetime(first_day)
     end = timeutil.to_datetime(last_day) + dt.timedelta(days=1)
     raw = scan_documents(spark, tables_dir, "transaction").where(
         timeutil.in_window(F.col("last_updated"), start, end))
     batch_of = F.date_format(F.date_add(F.to_date(F.col("last_updated")), 1), "yyyy-MM-dd")
-    cleaned = cleaning.clean_transactions(raw).withColumn("_batch", batch_of)
-    stored = staging.as_stored_text(cleaned)
-    accepted, rejected = contracts.split_by_contract(stored, TRANSACTION_CONTRACT)
-    ok = warehouse.replace_batches("transaction", accepted.withColumnRenamed("_batch", BATCH_COLUMN),
-                                   table_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
-    bad = warehouse.replace_batches("transaction_rejects", rejected.withColumnRenamed("_batch", BATCH_COLUMN),
-                                    rejects_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
+    cleaned = cleaning.clean_transactions(raw).withColumn(BATCH_COLUMN, batch_of)
+    staged_path = f"{staging_root.rstrip('/')}/transaction_daily"
+    (staging.as_stored_text(cleaned).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(staged_path))
+    batches = ((start + dt.timedelta(days=1)).date().isoformat(), end.date().isoformat())
+    staged = (spark.read.schema(table_schema(TRANSACTION_CONTRACT)).parquet(staged_path)
+              .where(F.col(BATCH_COLUMN).between(*batches)))
+    accepted, rejected = contracts.split_by_contract(staged, TRANSACTION_CONTRACT)
+    ok = warehouse.replace_batches("transaction", accepted, table_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
+    bad = warehouse.replace_batches("transaction_rejects", rejected, rejects_schema(TRANSACTION_CONTRACT),
+                                    BATCH_COLUMN)
     return int(ok.get["rows"]), int(bad.get["rows"])
 
 
@@ -135,7 +142,7 @@ def backfill_adjacent_windows_job(spark: SparkSession, tables_dir: str, first_da
                                   last_day="2024-04-10") -> DataFrame:
     run = new_run_dir(spark, "backfill")
     warehouse = new_warehouse(spark, run)
-    backfill(spark, tables_dir, warehouse, first_day, last_day)
+    backfill(spark, tables_dir, warehouse, first_day, last_day, f"{run}/staging")
     return warehouse.table("transaction")
 
 
