@@ -96,9 +96,14 @@ def ingest_sources(spark: SparkSession, tables_dir: str, staging_root: str, as_o
 # ---------------------------------------------------------------- jobs over raw exports
 
 def _ingest_job(spark: SparkSession, tables_dir: str, source: str, as_of) -> DataFrame:
+    """Stage one window and return the batch as cleaned.
+
+    CSV cannot tell empty text from NULL, so the staged copy reads empty text
+    back as NULL; the result is the cleaned batch itself, with text unchanged.
+    """
     root = new_run_dir(spark, f"ingest-{source}")
     ingest_source(spark, tables_dir, root, source, as_of)
-    return staged_batch(spark, root, source, as_of)
+    return extract(spark, tables_dir, source, as_of)
 
 
 def ingest_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -129,3 +129,16 @@ def test_parquet_and_csv_loads_agree(spark, sf001, scratch):
         warehouse = new_warehouse(spark, run)
         counts[fmt] = ingest_and_load(spark, sf001, run, warehouse, "transaction", "2024-03-10", fmt=fmt)
     assert counts["csv"] == counts["parquet"]
+
+
+def test_ingest_stages_the_cleaned_window(spark, sf001, scratch):
+    from basketflow.plans.ingest import extract, ingest_source, staged_batch
+    path, rows = ingest_source(spark, sf001, scratch, "transaction", "2024-03-10")
+    assert path.endswith("/transaction/2024-03-11")
+    cleaned = extract(spark, sf001, "transaction", "2024-03-10")
+    text = [f.name for f in cleaned.schema.fields if f.dataType.simpleString() == "string"]
+    no_empty = cleaned.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text else F.col(c)
+                                for c in cleaned.columns])
+    back = staged_batch(spark, scratch, "transaction", "2024-03-10")
+    assert rows == cleaned.count()
+    assert back.exceptAll(no_empty).count() == 0 and no_empty.exceptAll(back).count() == 0

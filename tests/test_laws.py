@@ -89,3 +89,11 @@ def test_full_funnel_is_within_every_step(spark, sf001):
     bad = rp.action_funnel_job(spark, sf001).where(
         "full_funnel > viewers OR full_funnel > cart_adders OR full_funnel > purchasers")
     assert bad.count() == 0
+
+
+def test_details_steps_keep_every_row(spark, sf001):
+    raw = scan_documents(spark, sf001, "transaction")
+    n = raw.count()
+    assert cleaning.null_empty_details(raw).count() == n
+    assert cleaning.flatten_details(raw).count() == n
+    assert cl.parse_prices_job(spark, sf001).count() == n
