@@ -1,4 +1,4 @@
-"""Streaming jobs: files arrive in rounds; restarts lose and repeat nothing; results equal batch."""
+"""Streaming jobs: files arrive in several deliveries; restarts lose and repeat nothing; results equal batch."""
 
 import glob
 import os
