@@ -44,3 +44,23 @@ def test_activity_aggregates_before_join(spark, sf001):
     plan = _plan(rp.conversion_stats_job(spark, sf001))
     join = plan.index("Join")
     assert "HashAggregate(keys=[user_id" in plan[join:]
+
+
+def test_conversion_without_broadcast_sort_merges(spark, sf001):
+    from .sqlcheck import rows_of
+    expected = rows_of(rp.conversion_stats_job(spark, sf001))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = rp.conversion_stats_job(spark, sf001)
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+        assert rows_of(df) == expected
+    finally:
+        spark.conf.set(key, previous)
+
+
+def test_no_forced_broadcast_hints(spark, sf001):
+    for job in (rp.conversion_stats_job, rp.join_user_country_job, rp.conversion_stats_latest_user_job):
+        assert "broadcast" not in job(spark, sf001)._jdf.queryExecution().logical().toString().lower()
