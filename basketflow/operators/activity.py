@@ -128,3 +128,21 @@ def action_funnel(transactions: DataFrame, keys: list[str]) -> DataFrame:
              F.sum(all_steps).cast("long").alias("full_funnel"))
         .withColumn("purchase_rate", F.try_divide(F.col("purchasers"), F.col("viewers")).cast("double"))
     )
+
+
+def conversion_by_country(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """``country_conversion(join_user_country(activity, users))`` without materialising the pairs.
+
+    User rows are first counted per (user_id, country), an aggregation that
+    merges map-side, so an account with very many user rows becomes one row
+    with a copy count before any join shuffle; each activity row then weighs
+    its flags by that count. Unmatched activity (and the NULL account) keeps
+    weight 1 and a NULL country.
+    """
+    copies = users.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("copies"))
+    joined = activity.join(copies, on="user_id", how="left")
+    weight = F.coalesce(F.col("copies"), F.lit(1))
+    return joined.groupBy("country").agg(
+        F.sum(F.col("access_cnts") * weight).cast("long").alias("total_access_cnts"),
+        F.sum(F.col("is_purchase") * weight).cast("long").alias("total_purchase"),
+    )

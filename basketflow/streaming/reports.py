@@ -69,8 +69,7 @@ def account_state(events: DataFrame) -> DataFrame:
 def start_conversion_stats(events: DataFrame, users: DataFrame, report_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, _batch_id: int) -> None:
-        joined = activity.join_user_country(batch, users)
-        activity.country_conversion(joined).write.mode("overwrite").parquet(report_path)
+        activity.conversion_by_country(batch, users).write.mode("overwrite").parquet(report_path)
 
     writer = (account_state(events).writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -97,3 +97,12 @@ def test_details_steps_keep_every_row(spark, sf001):
     assert cleaning.null_empty_details(raw).count() == n
     assert cleaning.flatten_details(raw).count() == n
     assert cl.parse_prices_job(spark, sf001).count() == n
+
+
+def test_weighted_conversion_equals_pairwise_join(spark, sf001):
+    from basketflow.operators import activity
+    events = cleaning.clean_transactions(scan_documents(spark, sf001, "transaction"))
+    users = cleaning.clean_users(scan_documents(spark, sf001, "user"))
+    act = activity.user_activity(events)
+    pairwise = activity.country_conversion(activity.join_user_country(act, users))
+    assert rows_of(activity.conversion_by_country(act, users)) == rows_of(pairwise)
