@@ -95,8 +95,8 @@ def materialize_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 
 def materialize_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     warehouse = new_warehouse(spark, new_run_dir(spark, "materialize-reports"))
-    transactions = rp.warehouse_transactions(rp._tx(spark, tables_dir))
-    users = rp.warehouse_users(rp._users(spark, tables_dir))
+    transactions = rp.warehouse_transactions(rp.raw_transactions(spark, tables_dir))
+    users = rp.warehouse_users(rp.raw_users(spark, tables_dir))
     return materialize_reports(spark, warehouse, transactions, users, as_of)
 
 

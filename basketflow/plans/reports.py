@@ -128,47 +128,49 @@ def view_stats_from_sketches(sketches: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over raw exports
 
-def _tx(spark, tables_dir):
+def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event documents of an export folder."""
     return scan_documents(spark, tables_dir, "transaction")
 
 
-def _users(spark, tables_dir):
+def raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user documents of an export folder."""
     return scan_documents(spark, tables_dir, "user")
 
 
 def conversion_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per country over the whole warehouse history."""
-    return conversion_stats(warehouse_transactions(_tx(spark, tables_dir)),
-                            warehouse_users(_users(spark, tables_dir)))
+    return conversion_stats(warehouse_transactions(raw_transactions(spark, tables_dir)),
+                            warehouse_users(raw_users(spark, tables_dir)))
 
 
 def conversion_stats_for_window_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Conversion per country for one extraction window of events, against every cleaned user row."""
-    events = cleaning.clean_transactions(cleaning.window_filter(_tx(spark, tables_dir), as_of))
-    users = cleaning.clean_users(_users(spark, tables_dir))
+    events = cleaning.clean_transactions(cleaning.window_filter(raw_transactions(spark, tables_dir), as_of))
+    users = cleaning.clean_users(raw_users(spark, tables_dir))
     return conversion_stats(events, users)
 
 
 def conversion_stats_latest_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per country joining only each account's latest user row."""
-    users = latest_users(warehouse_users(_users(spark, tables_dir), keep=("_id",)))
-    return conversion_stats(warehouse_transactions(_tx(spark, tables_dir)), users)
+    users = latest_users(warehouse_users(raw_users(spark, tables_dir), keep=("_id",)))
+    return conversion_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), users)
 
 
 def product_stats_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return product_stats(warehouse_transactions(_tx(spark, tables_dir)), as_of)
+    return product_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), as_of)
 
 
 def product_stats_approx_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return product_stats(warehouse_transactions(_tx(spark, tables_dir)), as_of, approx=True)
+    return product_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), as_of, approx=True)
 
 
 def view_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return view_stats(warehouse_transactions(_tx(spark, tables_dir)))
+    return view_stats(warehouse_transactions(raw_transactions(spark, tables_dir)))
 
 
 def view_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return view_stats(warehouse_transactions(_tx(spark, tables_dir)), approx=True)
+    return view_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), approx=True)
 
 
 def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFr
     daily load that picks it up); the sketches of every batch are written once
     to a sketch table partitioned by batch_date, and the report merges them.
     """
-    transactions = warehouse_transactions(_tx(spark, tables_dir)).withColumn(
+    transactions = warehouse_transactions(raw_transactions(spark, tables_dir)).withColumn(
         "batch_date", F.date_format(F.date_add(F.to_date("last_updated"), 1), "yyyy-MM-dd"))
     warehouse = new_warehouse(spark, new_run_dir(spark, "view-sketches"))
     sketches = view_sketches(transactions)
@@ -190,26 +192,26 @@ def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def view_stats_excluding_crawlers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily traffic without events whose agent contains a crawler token."""
-    return view_stats(cleaning.drop_crawlers(warehouse_transactions(_tx(spark, tables_dir))))
+    return view_stats(cleaning.drop_crawlers(warehouse_transactions(raw_transactions(spark, tables_dir))))
 
 
 def action_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily funnel over warehouse events: viewers, cart adders, purchasers, all three."""
-    funnel = activity.action_funnel(warehouse_transactions(_tx(spark, tables_dir)), ["access_day"])
+    funnel = activity.action_funnel(warehouse_transactions(raw_transactions(spark, tables_dir)), ["access_day"])
     return funnel.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
 
 
 def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.user_activity(cleaning.clean_transactions(_tx(spark, tables_dir)))
+    return activity.user_activity(cleaning.clean_transactions(raw_transactions(spark, tables_dir)))
 
 
 def join_user_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    left = activity.user_activity(cleaning.clean_transactions(_tx(spark, tables_dir)))
-    return activity.join_user_country(left, cleaning.clean_users(_users(spark, tables_dir)))
+    left = activity.user_activity(cleaning.clean_transactions(raw_transactions(spark, tables_dir)))
+    return activity.join_user_country(left, cleaning.clean_users(raw_users(spark, tables_dir)))
 
 
 def traffic_metrics_job(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ("device", "source")) -> DataFrame:
-    return activity.traffic_metrics(warehouse_transactions(_tx(spark, tables_dir)), list(keys))
+    return activity.traffic_metrics(warehouse_transactions(raw_transactions(spark, tables_dir)), list(keys))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
