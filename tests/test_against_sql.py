@@ -1,5 +1,7 @@
 """Every job at sf0.01 against its DuckDB reference SQL (multiset equality)."""
 
+import os
+
 import pytest
 
 from basketflow.plans import cleaning as cl
@@ -96,3 +98,23 @@ def test_approx_reports_within_five_percent(spark, sf001, con, approx_job, exact
             assert abs(row[metric] - want[metric]) <= 0.05 * want[metric]
         if row["access_users"]:
             assert row["pv_per_user"] == pytest.approx(row["page_views"] / row["access_users"])
+
+
+READ_ONLY = [name for name in sorted(CASES) if CASES[name][0].__module__.endswith(("plans.cleaning", "plans.reports"))
+             and name not in ("view_stats_from_sketches",)]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql, columns = CASES[name]
+    if name == "latest_product_record":
+        columns = ["product_id", "_id", "last_updated"]
+    assert rows_of(job(spark, odd_dir), columns) == sql_rows(duck(odd_dir), sql, columns)
