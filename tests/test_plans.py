@@ -1,5 +1,8 @@
 """Plan checks: window pushdown, narrow cleaning, no Python in any plan."""
 
+import contextlib
+import io
+
 import pytest
 
 from basketflow.operators import cleaning
@@ -8,8 +11,11 @@ from basketflow.plans import reports as rp
 from basketflow.sources.documents import scan_documents
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def test_window_reaches_the_scan(spark, sf001):
@@ -63,4 +69,5 @@ def test_conversion_without_broadcast_sort_merges(spark, sf001):
 
 def test_no_forced_broadcast_hints(spark, sf001):
     for job in (rp.conversion_stats_job, rp.join_user_country_job, rp.conversion_stats_latest_user_job):
-        assert "broadcast" not in job(spark, sf001)._jdf.queryExecution().logical().toString().lower()
+        logical = _plan(job(spark, sf001), "extended").split("== Optimized Logical Plan ==")[0]
+        assert "broadcast" not in logical.lower()
