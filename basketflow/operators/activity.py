@@ -146,3 +146,28 @@ def conversion_by_country(activity: DataFrame, users: DataFrame) -> DataFrame:
         F.sum(F.col("access_cnts") * weight).cast("long").alias("total_access_cnts"),
         F.sum(F.col("is_purchase") * weight).cast("long").alias("total_purchase"),
     )
+
+
+def product_price_drift(transactions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per product seen in events: event special prices against the catalogue's special price.
+
+    ``catalogue`` holds one row per product_id with a ``catalogue_special`` double.
+    Events are first counted per (product, special price), an aggregation that
+    merges map-side, so a hot product joins as one row per distinct price.
+    Columns: product_id, events, priced_events, min_special, max_special,
+    catalogue_special, mismatched_events (priced events whose price differs from
+    a known catalogue price).
+    """
+    per_price = (transactions.where(F.col("product_id").isNotNull())
+                 .groupBy("product_id", "special_price").agg(F.count(F.lit(1)).alias("n")))
+    joined = per_price.join(catalogue.select("product_id", "catalogue_special"), on="product_id", how="left")
+    price, listed = F.col("special_price"), F.col("catalogue_special")
+    differs = price.isNotNull() & listed.isNotNull() & (price != listed)
+    return joined.groupBy("product_id").agg(
+        F.sum("n").cast("long").alias("events"),
+        F.coalesce(F.sum(F.when(price.isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("priced_events"),
+        F.min(price).alias("min_special"),
+        F.max(price).alias("max_special"),
+        F.max(listed).alias("catalogue_special"),
+        F.coalesce(F.sum(F.when(differs, F.col("n"))), F.lit(0)).cast("long").alias("mismatched_events"),
+    )

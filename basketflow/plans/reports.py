@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from ..functions import timeutil
+from ..functions import prices, timeutil
 from ..operators import activity, cleaning, contracts, latest
 from ..schemas import TRANSACTION_CONTRACT, USER_COLUMNS, USER_CONTRACT
 from ..sources.documents import scan_documents
@@ -201,6 +201,20 @@ def action_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
 
 
+def latest_catalogue(products: DataFrame) -> DataFrame:
+    """One catalogue row per product: greatest last_updated, then _id, then the other columns,
+    with its special price parsed from money text."""
+    picked = latest.latest_per_key(products, "product_id", ["last_updated", "_id"],
+                                   ["product_name", "original_price", "special_price"])
+    return picked.withColumn("catalogue_special", prices.money_to_double(F.col("special_price")))
+
+
+def product_price_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event special prices per product against the latest catalogue record's special price."""
+    catalogue = latest_catalogue(scan_documents(spark, tables_dir, "product"))
+    return activity.product_price_drift(warehouse_transactions(raw_transactions(spark, tables_dir)), catalogue)
+
+
 def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_activity(cleaning.clean_transactions(raw_transactions(spark, tables_dir)))
 
@@ -279,6 +293,25 @@ SELECT access_day AS stamp, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BI
 FROM per_account GROUP BY access_day ORDER BY stamp NULLS FIRST
 """
 
+PRODUCT_PRICE_DRIFT_SQL = f"""
+WITH catalogue AS (
+    SELECT product_id, {rs.money('special_price')} AS catalogue_special FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC NULLS LAST,
+               _id DESC, product_name DESC NULLS LAST, original_price DESC NULLS LAST,
+               special_price DESC NULLS LAST) AS rn
+        FROM product_docs WHERE product_id IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT t.product_id, CAST(count(*) AS BIGINT) AS events, CAST(count(t.special_price) AS BIGINT) AS priced_events,
+       min(t.special_price) AS min_special, max(t.special_price) AS max_special,
+       max(c.catalogue_special) AS catalogue_special,
+       CAST(count(*) FILTER (WHERE t.special_price IS NOT NULL AND c.catalogue_special IS NOT NULL
+                             AND t.special_price <> c.catalogue_special) AS BIGINT) AS mismatched_events
+FROM ({rs.WAREHOUSE_TRANSACTIONS}) t LEFT JOIN catalogue c ON t.product_id = c.product_id
+WHERE t.product_id IS NOT NULL
+GROUP BY t.product_id
+"""
+
 TRAFFIC_METRICS_SQL = f"""
 SELECT device, source, access_cnts, access_users, page_views
 FROM ({rs.traffic(rs.WAREHOUSE_TRANSACTIONS, ['device', 'source'])})
