@@ -183,7 +183,8 @@ def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFr
     transactions = warehouse_transactions(raw_transactions(spark, tables_dir)).withColumn(
         "batch_date", F.date_format(F.date_add(F.to_date("last_updated"), 1), "yyyy-MM-dd"))
     warehouse = new_warehouse(spark, new_run_dir(spark, "view-sketches"))
-    sketches = view_sketches(transactions)
+    # One row per (batch, day): clustering the few sketch rows by batch writes one file per batch.
+    sketches = view_sketches(transactions).repartition("batch_date")
     warehouse.replace_batches("view_sketches", sketches.select(
         "access_day", "sessions_sketch", "visitors_sketch", "page_views", "batch_date"),
         VIEW_SKETCH_SCHEMA, "batch_date")
