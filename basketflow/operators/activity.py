@@ -171,3 +171,21 @@ def product_price_drift(transactions: DataFrame, catalogue: DataFrame) -> DataFr
         F.max(listed).alias("catalogue_special"),
         F.coalesce(F.sum(F.when(differs, F.col("n"))), F.lit(0)).cast("long").alias("mismatched_events"),
     )
+
+
+def session_stats(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key combination: sessions, single-event (bounced) sessions, bounce rate and events per session.
+
+    Events are first counted per (keys, session), an aggregation that merges
+    map-side; rows without a session are left out.
+    """
+    per_session = (transactions.where(F.col("short_term").isNotNull())
+                   .groupBy(*keys, "short_term").agg(F.count(F.lit(1)).alias("n")))
+    return (
+        per_session.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("sessions"),
+             F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("bounced_sessions"),
+             F.sum("n").cast("long").alias("events"))
+        .withColumn("bounce_rate", F.try_divide(F.col("bounced_sessions"), F.col("sessions")).cast("double"))
+        .withColumn("events_per_session", F.try_divide(F.col("events"), F.col("sessions")).cast("double"))
+    )

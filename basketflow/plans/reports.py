@@ -202,6 +202,12 @@ def action_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
 
 
+def session_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions, bounced sessions and events per session over warehouse events."""
+    stats = activity.session_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), ["access_day"])
+    return stats.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
+
+
 def latest_catalogue(products: DataFrame) -> DataFrame:
     """One catalogue row per product: greatest last_updated, then _id, then the other columns,
     with its special price parsed from money text."""
@@ -294,6 +300,19 @@ SELECT access_day AS stamp, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BI
 FROM per_account GROUP BY access_day ORDER BY stamp NULLS FIRST
 """
 
+SESSION_STATS_SQL = f"""
+WITH per_session AS (
+    SELECT access_day, short_term, count(*) AS n FROM ({rs.WAREHOUSE_TRANSACTIONS})
+    WHERE short_term IS NOT NULL GROUP BY access_day, short_term
+)
+SELECT access_day AS stamp, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS BIGINT) AS bounced_sessions,
+       CAST(sum(n) AS BIGINT) AS events,
+       CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS DOUBLE) / NULLIF(count(*), 0) AS bounce_rate,
+       CAST(sum(n) AS DOUBLE) / NULLIF(count(*), 0) AS events_per_session
+FROM per_session GROUP BY access_day ORDER BY stamp NULLS FIRST
+"""
+
 PRODUCT_PRICE_DRIFT_SQL = f"""
 WITH catalogue AS (
     SELECT product_id, {rs.money('special_price')} AS catalogue_special FROM (

@@ -37,6 +37,7 @@ CASES = {
     "latest_product_record": (cl.latest_product_record_job, cl.LATEST_PRODUCT_RECORD_SQL,
                               ["product_id", "_id", "last_updated"]),
     "action_funnel": (rp.action_funnel_job, rp.ACTION_FUNNEL_SQL, None),
+    "session_stats": (rp.session_stats_job, rp.SESSION_STATS_SQL, None),
     "product_price_drift": (rp.product_price_drift_job, rp.PRODUCT_PRICE_DRIFT_SQL, None),
     "user_activity": (rp.user_activity_job, rp.USER_ACTIVITY_SQL, None),
     "join_user_country": (rp.join_user_country_job, rp.JOIN_USER_COUNTRY_SQL, None),

@@ -106,3 +106,10 @@ def test_weighted_conversion_equals_pairwise_join(spark, sf001):
     act = activity.user_activity(events)
     pairwise = activity.country_conversion(activity.join_user_country(act, users))
     assert rows_of(activity.conversion_by_country(act, users)) == rows_of(pairwise)
+
+
+def test_session_stats_agree_with_view_stats(spark, sf001):
+    views = {r["stamp"]: r for r in rp.view_stats_job(spark, sf001).collect()}
+    for r in rp.session_stats_job(spark, sf001).collect():
+        assert r["sessions"] == views[r["stamp"]]["access_cnts"]
+        assert r["bounced_sessions"] <= r["sessions"] and r["events"] <= views[r["stamp"]]["page_views"]
