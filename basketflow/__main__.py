@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> dict:
+    """Parse the command line, run one command and print a JSON summary."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"basketflow-{args.command}").getOrCreate()
     if args.command == "reports":

@@ -84,6 +84,7 @@ def merge_traffic_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def estimate_traffic(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct-count estimates and page views from sketch columns."""
     return sketches.select(
         *keys,
         F.hll_sketch_estimate("sessions_sketch").alias("access_cnts"),

@@ -30,10 +30,12 @@ def project_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def normalize_gender(df: DataFrame, column: str = "gender") -> DataFrame:
+    """Replace the gender column with 'F', 'M' or NULL (see ``labels.gender_label``)."""
     return df.withColumn(column, labels.gender_label(F.col(column)))
 
 
 def normalize_country(df: DataFrame, column: str = "country", mapping: dict[str, str] | None = None) -> DataFrame:
+    """Relabel the country column with the exact mapping (see ``labels.country_label``)."""
     return df.withColumn(column, labels.country_label(F.col(column), mapping))
 
 

@@ -41,6 +41,7 @@ def accepts(df: DataFrame, contract: TableContract) -> Column:
 
 
 def with_reasons(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Every row, with the array of broken required columns."""
     return df.withColumn(REASONS, reasons(df, contract))
 
 

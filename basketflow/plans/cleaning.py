@@ -34,68 +34,84 @@ def scan_documents_job(spark: SparkSession, tables_dir: str, source: str = "tran
 
 
 def window_filter_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """_id and last_updated of the event documents in the window of ``as_of``."""
     return cleaning.window_filter(_tx(spark, tables_dir), as_of).select("_id", "last_updated")
 
 
 def project_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User documents projected to the nine user contract columns."""
     return cleaning.project_columns(_users(spark, tables_dir))
 
 
 def normalize_gender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id, user_id and normalised gender of every user document."""
     return cleaning.normalize_gender(_users(spark, tables_dir)).select("_id", "user_id", "gender")
 
 
 def normalize_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id, user_id and relabelled country of every user document."""
     return cleaning.normalize_country(_users(spark, tables_dir)).select("_id", "user_id", "country")
 
 
 def clean_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user document, cleaned and projected to the user contract."""
     return cleaning.clean_users(_users(spark, tables_dir))
 
 
 def null_empty_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id, action and details with empty view details set to NULL."""
     return cleaning.null_empty_details(_tx(spark, tables_dir)).select("_id", "action", "details")
 
 
 def filter_blocked_ips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id and ip of events whose address text is not on the blocklist."""
     return cleaning.filter_blocked_ips(_tx(spark, tables_dir)).select("_id", "ip")
 
 
 def filter_private_networks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id and ip of events outside the blocklist's IPv4 ranges."""
     return cleaning.filter_private_networks(_tx(spark, tables_dir)).select("_id", "ip")
 
 
 def flatten_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id and the eight product columns read from details."""
     return cleaning.flatten_details(_tx(spark, tables_dir)).select("_id", *PRODUCT_COLUMNS)
 
 
 def parse_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id and both prices parsed from their money text."""
     flat = cleaning.flatten_details(_tx(spark, tables_dir))
     return cleaning.parse_prices(flat).select("_id", "original_price", "special_price")
 
 
 def repair_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id and both prices after the lost-decimal-point repair."""
     flat = cleaning.flatten_details(_tx(spark, tables_dir))
     return cleaning.repair_prices(cleaning.parse_prices(flat)).select("_id", "original_price", "special_price")
 
 
 def clean_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event document outside the blocklist, cleaned to the transaction contract."""
     return cleaning.clean_transactions(_tx(spark, tables_dir))
 
 
 def flag_crawlers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id, user_agent and the literal crawler flag (agent inside a token)."""
     return cleaning.flag_crawlers(_tx(spark, tables_dir)).select("_id", "user_agent", "is_crawler")
 
 
 def flag_crawlers_contains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """_id, user_agent and the crawler flag (a token inside the agent)."""
     return cleaning.flag_crawlers(_tx(spark, tables_dir), contains=True).select("_id", "user_agent", "is_crawler")
 
 
 def enforce_contract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events that satisfy the default transaction contract."""
     return contracts.enforce_contract(cleaning.clean_transactions(_tx(spark, tables_dir)), TRANSACTION_CONTRACT)
 
 
 def contract_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events that break the default transaction contract, with reasons."""
     return contracts.contract_rejects(cleaning.clean_transactions(_tx(spark, tables_dir)), TRANSACTION_CONTRACT)
 
 
@@ -106,16 +122,19 @@ def enforce_contract_strict_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def current_sources_job(spark: SparkSession, tables_dir: str, name: str = "sources") -> DataFrame:
+    """Position and name of each source in the registry's current list."""
     return latest.current_list(scan_documents(spark, tables_dir, "source_config"), name)
 
 
 def latest_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest user document per account: _id, last_updated, country, membership."""
     picked = latest.latest_per_key(_users(spark, tables_dir), "user_id", ["last_updated", "_id"],
                                    ["country", "membership"])
     return picked.select("user_id", "_id", "last_updated", "country", "membership")
 
 
 def latest_product_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest catalogue document per product, with its name and price text."""
     picked = latest.latest_per_key(scan_documents(spark, tables_dir, "product"), "product_id",
                                    ["last_updated", "_id"], ["product_name", "original_price", "special_price"])
     return picked.select("product_id", "_id", "last_updated", "product_name", "original_price", "special_price")

@@ -107,18 +107,22 @@ def _ingest_job(spark: SparkSession, tables_dir: str, source: str, as_of) -> Dat
 
 
 def ingest_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stage one window of user documents, cleaned; returns the batch."""
     return _ingest_job(spark, tables_dir, "user", as_of)
 
 
 def ingest_transactions_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stage one window of event documents, cleaned; returns the batch."""
     return _ingest_job(spark, tables_dir, "transaction", as_of)
 
 
 def ingest_products_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stage one window of catalogue documents unchanged; returns the batch."""
     return _ingest_job(spark, tables_dir, "product", as_of)
 
 
 def ingest_sources_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stage every source the registry lists; one row per source with its row count."""
     return ingest_sources(spark, tables_dir, new_run_dir(spark, "ingest-sources"), as_of)
 
 

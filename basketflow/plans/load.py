@@ -36,6 +36,7 @@ def table_schema(contract: TableContract) -> StructType:
 
 
 def rejects_schema(contract: TableContract) -> StructType:
+    """Stored schema of a rejects table: contract columns, reasons, batch_date."""
     fields = contract.stored_schema().fields + [StructField(contracts.REASONS, ArrayType(StringType()))]
     return StructType(fields + [StructField(BATCH_COLUMN, StringType())])
 
@@ -54,6 +55,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, contract: TableContract,
 
 def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, source: str, batch_date: str,
                 replace: bool = False, fmt: str = "csv") -> tuple[int, int]:
+    """Read a staged batch with its stored types and load it; returns (accepted, rejected)."""
     contract = CONTRACTS[source]
     batch = staging.read_staged(spark, staging_root, source, batch_date, contract.stored_schema(), fmt)
     return load_batch(warehouse, batch, contract, batch_date, replace)
@@ -105,6 +107,7 @@ def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_d
 # ---------------------------------------------------------------- jobs over raw exports
 
 def load_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ingest and load one user window into a new warehouse; returns the user table."""
     run = new_run_dir(spark, "load-users")
     warehouse = new_warehouse(spark, run)
     ingest_and_load(spark, tables_dir, run, warehouse, "user", as_of)
@@ -112,6 +115,7 @@ def load_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def load_transactions_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ingest and load one event window into a new warehouse; returns the transaction table."""
     run = new_run_dir(spark, "load-transactions")
     warehouse = new_warehouse(spark, run)
     ingest_and_load(spark, tables_dir, run, warehouse, "transaction", as_of)
@@ -140,6 +144,7 @@ def replace_batch_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 
 def backfill_adjacent_windows_job(spark: SparkSession, tables_dir: str, first_day="2024-01-01",
                                   last_day="2024-04-10") -> DataFrame:
+    """Backfill daily windows into a new warehouse; returns the transaction table."""
     run = new_run_dir(spark, "backfill")
     warehouse = new_warehouse(spark, run)
     backfill(spark, tables_dir, warehouse, first_day, last_day, f"{run}/staging")

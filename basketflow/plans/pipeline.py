@@ -40,6 +40,7 @@ def build_reports(transactions: DataFrame, users: DataFrame, as_of) -> dict[str,
 
 
 def report_table_schema(name: str) -> StructType:
+    """Stored schema of a report table: the report's columns plus run_date."""
     return StructType(REPORT_SCHEMAS[name].fields + [StructField(RUN_COLUMN, StringType())])
 
 
@@ -94,6 +95,7 @@ def materialize_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 
 
 def materialize_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Append the three reports over the whole history to new report tables."""
     warehouse = new_warehouse(spark, new_run_dir(spark, "materialize-reports"))
     transactions = rp.warehouse_transactions(rp.raw_transactions(spark, tables_dir))
     users = rp.warehouse_users(rp.raw_users(spark, tables_dir))
@@ -101,6 +103,7 @@ def materialize_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
 
 
 def end_to_end_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the whole pipeline for ``as_of`` in a new run folder; one row per report."""
     result, _ = end_to_end_reports(spark, tables_dir, new_run_dir(spark, "end-to-end"), as_of)
     return result
 

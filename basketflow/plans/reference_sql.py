@@ -15,6 +15,7 @@ _SHAPE = r"[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][0-9]+)?"
 
 
 def money(x: str) -> str:
+    """DuckDB expression: money text to double with the truncating pattern."""
     plain = f"replace({x}, ',', '')"
     cap = f"trim(regexp_extract({plain}, '{_MONEY}', 1))"
     return (f"(CASE WHEN regexp_matches({plain}, '{_MONEY}') AND regexp_full_match({cap}, '{_SHAPE}') "
@@ -22,15 +23,18 @@ def money(x: str) -> str:
 
 
 def json_text(j: str, key: str) -> str:
+    """DuckDB expression: the key's value when it is a JSON string."""
     return f"(CASE WHEN json_type({j}, '$.{key}') = 'VARCHAR' THEN json_extract_string({j}, '$.{key}') END)"
 
 
 def json_text_fallback(j: str, key: str, fallback: str) -> str:
+    """DuckDB expression: ``json_text`` of key, or of fallback when key is absent."""
     return (f"(CASE WHEN json_type({j}, '$.{key}') IS NOT NULL THEN {json_text(j, key)} "
             f"ELSE {json_text(j, fallback)} END)")
 
 
 def json_int(j: str, key: str) -> str:
+    """DuckDB expression: the key's value when it is a JSON integer or integer text."""
     t = f"json_type({j}, '$.{key}')"
     s = f"json_extract_string({j}, '$.{key}')"
     return (f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS BIGINT) "
@@ -38,11 +42,13 @@ def json_int(j: str, key: str) -> str:
 
 
 def json_int_fallback(j: str, key: str, fallback: str) -> str:
+    """DuckDB expression: ``json_int`` of key, or of fallback when key is absent."""
     return (f"(CASE WHEN json_type({j}, '$.{key}') IS NOT NULL THEN {json_int(j, key)} "
             f"ELSE {json_int(j, fallback)} END)")
 
 
 def is_object(d: str) -> str:
+    """DuckDB predicate: the text is a JSON object."""
     return f"(json_valid({d}) AND json_type({d}) = 'OBJECT')"
 
 
@@ -89,6 +95,7 @@ FROM priced
 
 
 def filled(c: str) -> str:
+    """DuckDB predicate: the text column is neither NULL nor empty."""
     return f"({c} IS NOT NULL AND {c} <> '')"
 
 
@@ -120,22 +127,27 @@ CRAWLER_LIST = ", ".join(f"'{t}'" for t in CRAWLER_TOKENS)
 
 
 def token_inside(agent: str) -> str:
+    """DuckDB predicate: some crawler token occurs in the lower-cased agent."""
     return f"coalesce(list_bool_or([contains(lower({agent}), t) for t in [{CRAWLER_LIST}]]), false)"
 
 
 def agent_inside(agent: str) -> str:
+    """DuckDB predicate: the lower-cased agent occurs in some crawler token."""
     return f"coalesce(list_bool_or([contains(t, lower({agent})) for t in [{CRAWLER_LIST}]]), false)"
 
 
 def window(column: str, start: str, end: str) -> str:
+    """DuckDB predicate: start <= column < end."""
     return f"({column} >= TIMESTAMP '{start}' AND {column} < TIMESTAMP '{end}')"
 
 
 def ts_text(column: str) -> str:
+    """DuckDB expression: the fixed text form of a timestamp."""
     return f"strftime({column}, '%Y-%m-%d %H:%M:%S.%f')"
 
 
 def conversion(transactions: str, users: str) -> str:
+    """DuckDB query: conversion per country over the given event and user queries."""
     return f"""
 WITH activity AS (
     SELECT user_id, CAST(count(DISTINCT user_id) AS BIGINT) AS access_cnts,
@@ -150,6 +162,7 @@ GROUP BY u.country
 
 
 def traffic(transactions: str, keys: list[str], approx: bool = False) -> str:
+    """DuckDB query: sessions, visitors, page views and views per visitor per key."""
     k = ", ".join(keys)
     return f"""
 SELECT {k}, CAST(count(DISTINCT short_term) AS BIGINT) AS access_cnts,

@@ -158,18 +158,22 @@ def conversion_stats_latest_user_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def product_stats_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Product hierarchy traffic over the whole warehouse history, stamped with as_of's month."""
     return product_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), as_of)
 
 
 def product_stats_approx_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``product_stats_job`` with sketch estimates for sessions and visitors."""
     return product_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), as_of, approx=True)
 
 
 def view_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic over the whole warehouse history."""
     return view_stats(warehouse_transactions(raw_transactions(spark, tables_dir)))
 
 
 def view_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``view_stats_job`` with sketch estimates for sessions and visitors."""
     return view_stats(warehouse_transactions(raw_transactions(spark, tables_dir)), approx=True)
 
 
@@ -223,15 +227,18 @@ def product_price_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account of the cleaned events: access_cnts and is_purchase."""
     return activity.user_activity(cleaning.clean_transactions(raw_transactions(spark, tables_dir)))
 
 
 def join_user_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account activity paired with every cleaned user row of the account."""
     left = activity.user_activity(cleaning.clean_transactions(raw_transactions(spark, tables_dir)))
     return activity.join_user_country(left, cleaning.clean_users(raw_users(spark, tables_dir)))
 
 
 def traffic_metrics_job(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ("device", "source")) -> DataFrame:
+    """Traffic per key combination (default device and source) over warehouse events."""
     return activity.traffic_metrics(warehouse_transactions(raw_transactions(spark, tables_dir)), list(keys))
 
 

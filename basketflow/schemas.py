@@ -95,6 +95,7 @@ DOCUMENT_SOURCES: dict[str, tuple[str, StructType]] = {
 
 @dataclass(frozen=True)
 class ContractColumn:
+    """One column of a table contract: name, type of cleaned rows, required or not."""
     name: str
     dtype: DataType
     required: bool = False

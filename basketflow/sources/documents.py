@@ -8,6 +8,7 @@ from ..schemas import DOCUMENT_SOURCES
 
 
 def table_path(root: str, table: str) -> str:
+    """Path of a stored table under an export folder."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

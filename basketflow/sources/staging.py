@@ -23,6 +23,7 @@ CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode"
 
 
 def batch_path(root: str, source: str, batch_date: str) -> str:
+    """Folder of one staged batch: <root>/<source>/<batch_date>."""
     return f"{root.rstrip('/')}/{source}/{batch_date}"
 
 

@@ -24,6 +24,7 @@ def file_stream_path(path: str) -> str:
 
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the files under ``path``, each read once."""
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -57,6 +58,7 @@ def incremental_ingest(spark: SparkSession, source_path: str, schema: StructType
 # ---------------------------------------------------------------- jobs over raw exports
 
 def incremental_ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the event documents through cleaning into a new sink; returns the sink."""
     run = new_run_dir(spark, "stream-transactions")
     sink = incremental_ingest(spark, file_stream_path(table_path(tables_dir, "transaction_docs")),
                               TRANSACTION_DOC_SCHEMA, cleaning.clean_transactions, run)
@@ -64,6 +66,7 @@ def incremental_ingest_transactions_job(spark: SparkSession, tables_dir: str) ->
 
 
 def incremental_ingest_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the user documents through cleaning into a new sink; returns the sink."""
     run = new_run_dir(spark, "stream-users")
     sink = incremental_ingest(spark, file_stream_path(table_path(tables_dir, "user_docs")),
                               USER_DOC_SCHEMA, cleaning.clean_users, run)

@@ -42,6 +42,7 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 
 def view_stats_from_counts(counts: DataFrame) -> DataFrame:
+    """The daily report from (day, kind, count) rows."""
     def total(kind):
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).cast("long")
 
@@ -52,6 +53,7 @@ def view_stats_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def start_view_stats(events: DataFrame, report_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming daily report; each micro-batch rewrites the report at ``report_path``."""
     def write(batch: DataFrame, _batch_id: int) -> None:
         view_stats_from_counts(batch).write.mode("overwrite").parquet(report_path)
 
@@ -68,6 +70,7 @@ def account_state(events: DataFrame) -> DataFrame:
 
 def start_conversion_stats(events: DataFrame, users: DataFrame, report_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
+    """Start the streaming conversion report against a static user table."""
     def write(batch: DataFrame, _batch_id: int) -> None:
         activity.conversion_by_country(batch, users).write.mode("overwrite").parquet(report_path)
 
@@ -85,12 +88,14 @@ def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_view_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the event documents into the daily report; returns the report."""
     run = new_run_dir(spark, "stream-view-stats")
     start_view_stats(_event_stream(spark, tables_dir), f"{run}/report", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(VIEW_STATS_SCHEMA).parquet(f"{run}/report").orderBy(F.asc_nulls_first("stamp"))
 
 
 def streaming_conversion_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the event documents into the conversion report; returns the report."""
     run = new_run_dir(spark, "stream-conversion")
     users = rp.warehouse_users(scan_documents(spark, tables_dir, "user"))
     start_conversion_stats(_event_stream(spark, tables_dir), users, f"{run}/report",
