@@ -28,6 +28,7 @@ REPORT_JOBS = {
     "view_stats_excluding_crawlers": reports.view_stats_excluding_crawlers_job,
     "action_funnel": reports.action_funnel_job,
     "session_stats": reports.session_stats_job,
+    "repeat_purchasers": reports.repeat_purchasers_job,
     "product_price_drift": reports.product_price_drift_job,
 }
 

@@ -190,3 +190,23 @@ def session_stats(transactions: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("bounce_rate", F.try_divide(F.col("bounced_sessions"), F.col("sessions")).cast("double"))
         .withColumn("events_per_session", F.try_divide(F.col("events"), F.col("sessions")).cast("double"))
     )
+
+
+def repeat_purchasers(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per country: purchasing accounts and those that purchased on at least two distinct days.
+
+    Purchase days are counted per account with Spark's two-phase distinct
+    aggregation (keyed by account and day, so a hot account is spread out);
+    user rows then weigh each account as in ``conversion_by_country``.
+    """
+    days = (transactions.where((F.col("action") == "purchase") & F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.count_distinct("access_day").alias("purchase_days")))
+    copies = users.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("copies"))
+    joined = days.join(copies, on="user_id", how="left")
+    weight = F.coalesce(F.col("copies"), F.lit(1))
+    repeat = F.when(F.col("purchase_days") >= 2, weight).otherwise(F.lit(0))
+    return (
+        joined.groupBy("country")
+        .agg(F.sum(weight).cast("long").alias("purchasers"), F.sum(repeat).cast("long").alias("repeat_purchasers"))
+        .withColumn("repeat_rate", F.try_divide(F.col("repeat_purchasers"), F.col("purchasers")).cast("double"))
+    )

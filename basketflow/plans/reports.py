@@ -212,6 +212,12 @@ def session_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
 
 
+def repeat_purchasers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchasing and repeat-purchasing accounts per country over the warehouse history."""
+    return activity.repeat_purchasers(warehouse_transactions(raw_transactions(spark, tables_dir)),
+                                      warehouse_users(raw_users(spark, tables_dir)))
+
+
 def latest_catalogue(products: DataFrame) -> DataFrame:
     """One catalogue row per product: greatest last_updated, then _id, then the other columns,
     with its special price parsed from money text."""
@@ -307,6 +313,18 @@ SELECT access_day AS stamp, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BI
 FROM per_account GROUP BY access_day ORDER BY stamp NULLS FIRST
 """
 
+REPEAT_PURCHASERS_SQL = f"""
+WITH days AS (
+    SELECT user_id, count(DISTINCT access_day) AS purchase_days FROM ({rs.WAREHOUSE_TRANSACTIONS})
+    WHERE action = 'purchase' AND user_id IS NOT NULL GROUP BY user_id
+)
+SELECT u.country, CAST(count(*) AS BIGINT) AS purchasers,
+       CAST(count(*) FILTER (WHERE d.purchase_days >= 2) AS BIGINT) AS repeat_purchasers,
+       CAST(count(*) FILTER (WHERE d.purchase_days >= 2) AS DOUBLE) / NULLIF(count(*), 0) AS repeat_rate
+FROM days d LEFT JOIN ({rs.WAREHOUSE_USERS}) u ON d.user_id = u.user_id
+GROUP BY u.country
+"""
+
 SESSION_STATS_SQL = f"""
 WITH per_session AS (
     SELECT access_day, short_term, count(*) AS n FROM ({rs.WAREHOUSE_TRANSACTIONS})

@@ -113,3 +113,9 @@ def test_session_stats_agree_with_view_stats(spark, sf001):
     for r in rp.session_stats_job(spark, sf001).collect():
         assert r["sessions"] == views[r["stamp"]]["access_cnts"]
         assert r["bounced_sessions"] <= r["sessions"] and r["events"] <= views[r["stamp"]]["page_views"]
+
+
+def test_purchasers_match_conversion(spark, sf001):
+    conversion = {r["country"]: r["total_purchase"] for r in rp.conversion_stats_job(spark, sf001).collect()}
+    for r in rp.repeat_purchasers_job(spark, sf001).collect():
+        assert r["purchasers"] == conversion[r["country"]] and r["repeat_purchasers"] <= r["purchasers"]
