@@ -29,6 +29,7 @@ REPORT_JOBS = {
     "action_funnel": reports.action_funnel_job,
     "session_stats": reports.session_stats_job,
     "repeat_purchasers": reports.repeat_purchasers_job,
+    "source_attribution": reports.source_attribution_job,
     "product_price_drift": reports.product_price_drift_job,
 }
 

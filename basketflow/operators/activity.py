@@ -210,3 +210,20 @@ def repeat_purchasers(transactions: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.sum(weight).cast("long").alias("purchasers"), F.sum(repeat).cast("long").alias("repeat_purchasers"))
         .withColumn("repeat_rate", F.try_divide(F.col("repeat_purchasers"), F.col("purchasers")).cast("double"))
     )
+
+
+def source_attribution(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key combination (such as source and device): sessions, purchasing accounts,
+    purchase events and purchases per session.
+
+    Both distinct counts use Spark's two-phase distinct aggregation, keyed by
+    (group, session) and (group, account), so a hot channel is spread out.
+    """
+    purchase = F.col("action") == "purchase"
+    return (
+        transactions.groupBy(*keys)
+        .agg(F.count_distinct("short_term").alias("sessions"),
+             F.count_distinct(F.when(purchase, F.col("user_id"))).alias("purchasing_accounts"),
+             F.count(F.when(purchase, F.lit(1))).alias("purchases"))
+        .withColumn("purchases_per_session", F.try_divide(F.col("purchases"), F.col("sessions")).cast("double"))
+    )

@@ -218,6 +218,12 @@ def repeat_purchasers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       warehouse_users(raw_users(spark, tables_dir)))
 
 
+def source_attribution_job(spark: SparkSession, tables_dir: str,
+                           keys: tuple[str, ...] = ("source", "device")) -> DataFrame:
+    """Sessions and purchases per traffic source and device over warehouse events."""
+    return activity.source_attribution(warehouse_transactions(raw_transactions(spark, tables_dir)), list(keys))
+
+
 def latest_catalogue(products: DataFrame) -> DataFrame:
     """One catalogue row per product: greatest last_updated, then _id, then the other columns,
     with its special price parsed from money text."""
@@ -325,6 +331,15 @@ FROM days d LEFT JOIN ({rs.WAREHOUSE_USERS}) u ON d.user_id = u.user_id
 GROUP BY u.country
 """
 
+SOURCE_ATTRIBUTION_SQL = f"""
+SELECT source, device, CAST(count(DISTINCT short_term) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT CASE WHEN action = 'purchase' THEN user_id END) AS BIGINT) AS purchasing_accounts,
+       CAST(count(*) FILTER (WHERE action = 'purchase') AS BIGINT) AS purchases,
+       CAST(count(*) FILTER (WHERE action = 'purchase') AS DOUBLE) / NULLIF(count(DISTINCT short_term), 0)
+           AS purchases_per_session
+FROM ({rs.WAREHOUSE_TRANSACTIONS}) GROUP BY source, device
+"""
+
 SESSION_STATS_SQL = f"""
 WITH per_session AS (
     SELECT access_day, short_term, count(*) AS n FROM ({rs.WAREHOUSE_TRANSACTIONS})

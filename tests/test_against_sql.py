@@ -39,6 +39,7 @@ CASES = {
     "action_funnel": (rp.action_funnel_job, rp.ACTION_FUNNEL_SQL, None),
     "session_stats": (rp.session_stats_job, rp.SESSION_STATS_SQL, None),
     "repeat_purchasers": (rp.repeat_purchasers_job, rp.REPEAT_PURCHASERS_SQL, None),
+    "source_attribution": (rp.source_attribution_job, rp.SOURCE_ATTRIBUTION_SQL, None),
     "product_price_drift": (rp.product_price_drift_job, rp.PRODUCT_PRICE_DRIFT_SQL, None),
     "user_activity": (rp.user_activity_job, rp.USER_ACTIVITY_SQL, None),
     "join_user_country": (rp.join_user_country_job, rp.JOIN_USER_COUNTRY_SQL, None),

@@ -119,3 +119,9 @@ def test_purchasers_match_conversion(spark, sf001):
     conversion = {r["country"]: r["total_purchase"] for r in rp.conversion_stats_job(spark, sf001).collect()}
     for r in rp.repeat_purchasers_job(spark, sf001).collect():
         assert r["purchasers"] == conversion[r["country"]] and r["repeat_purchasers"] <= r["purchasers"]
+
+
+def test_attribution_sessions_match_traffic(spark, sf001):
+    traffic = {(r["device"], r["source"]): r["access_cnts"] for r in rp.traffic_metrics_job(spark, sf001).collect()}
+    for r in rp.source_attribution_job(spark, sf001).collect():
+        assert r["sessions"] == traffic[(r["device"], r["source"])]
