@@ -224,6 +224,32 @@ def source_attribution_job(spark: SparkSession, tables_dir: str,
     return activity.source_attribution(warehouse_transactions(raw_transactions(spark, tables_dir)), list(keys))
 
 
+def catalogue_price_history(products: DataFrame) -> DataFrame:
+    """Per product: each distinct (original, special) price pair of its catalogue documents,
+    parsed from money text, with the first and last time it was listed and how many
+    documents list it.
+
+    An aggregation by (product, prices) rather than a window over each product's
+    versions, so a product with very many versions never lands whole in one task.
+    """
+    priced = products.where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        prices.money_to_double(F.col("original_price")).alias("original_price"),
+        prices.money_to_double(F.col("special_price")).alias("special_price"),
+        "last_updated",
+    )
+    return priced.groupBy("product_id", "original_price", "special_price").agg(
+        F.min("last_updated").alias("first_listed"),
+        F.max("last_updated").alias("last_listed"),
+        F.count(F.lit(1)).alias("documents"),
+    )
+
+
+def catalogue_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct catalogue prices per product with their listing times."""
+    return catalogue_price_history(scan_documents(spark, tables_dir, "product"))
+
+
 def latest_catalogue(products: DataFrame) -> DataFrame:
     """One catalogue row per product: greatest last_updated, then _id, then the other columns,
     with its special price parsed from money text."""
@@ -340,6 +366,14 @@ SELECT source, device, CAST(count(DISTINCT short_term) AS BIGINT) AS sessions,
 FROM ({rs.WAREHOUSE_TRANSACTIONS}) GROUP BY source, device
 """
 
+CATALOGUE_PRICE_HISTORY_SQL = f"""
+SELECT product_id, op AS original_price, sp AS special_price, min(last_updated) AS first_listed,
+       max(last_updated) AS last_listed, CAST(count(*) AS BIGINT) AS documents
+FROM (SELECT product_id, {rs.money('original_price')} AS op, {rs.money('special_price')} AS sp, last_updated
+      FROM product_docs WHERE product_id IS NOT NULL)
+GROUP BY product_id, op, sp
+"""
+
 SESSION_STATS_SQL = f"""
 WITH per_session AS (
     SELECT access_day, short_term, count(*) AS n FROM ({rs.WAREHOUSE_TRANSACTIONS})

@@ -125,3 +125,8 @@ def test_attribution_sessions_match_traffic(spark, sf001):
     traffic = {(r["device"], r["source"]): r["access_cnts"] for r in rp.traffic_metrics_job(spark, sf001).collect()}
     for r in rp.source_attribution_job(spark, sf001).collect():
         assert r["sessions"] == traffic[(r["device"], r["source"])]
+
+
+def test_price_history_counts_every_document(spark, sf001):
+    documents = scan_documents(spark, sf001, "product").where("product_id is not null").count()
+    assert rp.catalogue_price_history_job(spark, sf001).agg(F.sum("documents")).first()[0] == documents
