@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order`` tuple.
 
-    Output columns: key, then the order columns, then the value columns.
+    Rows tying on ``order`` are decided by the value columns, compared in turn
+    (NULL lowest), so the pick is deterministic. Output columns: key, then the
+    order columns, then the value columns.
     """
     picked = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_latest")
     return (

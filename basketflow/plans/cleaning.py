@@ -227,14 +227,17 @@ FROM pick, range(1, len(sources) + 1) r(i)
 
 LATEST_USER_PROFILE_SQL = """
 SELECT user_id, _id, last_updated, country, membership FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_updated DESC NULLS LAST, _id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_updated DESC NULLS LAST, _id DESC,
+                                 country DESC NULLS LAST, membership DESC NULLS LAST) AS rn
     FROM user_docs WHERE user_id IS NOT NULL
 ) WHERE rn = 1
 """
 
 LATEST_PRODUCT_RECORD_SQL = """
 SELECT product_id, _id, last_updated, product_name, original_price, special_price FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC NULLS LAST, _id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC NULLS LAST, _id DESC,
+                                 product_name DESC NULLS LAST, original_price DESC NULLS LAST,
+                                 special_price DESC NULLS LAST) AS rn
     FROM product_docs WHERE product_id IS NOT NULL
 ) WHERE rn = 1
 """

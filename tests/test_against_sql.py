@@ -34,8 +34,7 @@ CASES = {
     "contract_rejects": (cl.contract_rejects_job, cl.CONTRACT_REJECTS_SQL, None),
     "current_sources": (cl.current_sources_job, cl.CURRENT_SOURCES_SQL, None),
     "latest_user_profile": (cl.latest_user_profile_job, cl.LATEST_USER_PROFILE_SQL, None),
-    "latest_product_record": (cl.latest_product_record_job, cl.LATEST_PRODUCT_RECORD_SQL,
-                              ["product_id", "_id", "last_updated"]),
+    "latest_product_record": (cl.latest_product_record_job, cl.LATEST_PRODUCT_RECORD_SQL, None),
     "action_funnel": (rp.action_funnel_job, rp.ACTION_FUNNEL_SQL, None),
     "session_stats": (rp.session_stats_job, rp.SESSION_STATS_SQL, None),
     "repeat_purchasers": (rp.repeat_purchasers_job, rp.REPEAT_PURCHASERS_SQL, None),
@@ -120,6 +119,4 @@ def odd_dir(data_dir):
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql, columns = CASES[name]
-    if name == "latest_product_record":
-        columns = ["product_id", "_id", "last_updated"]
     assert rows_of(job(spark, odd_dir), columns) == sql_rows(duck(odd_dir), sql, columns)
