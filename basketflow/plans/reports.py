@@ -250,6 +250,42 @@ def catalogue_price_history_job(spark: SparkSession, tables_dir: str) -> DataFra
     return catalogue_price_history(scan_documents(spark, tables_dir, "product"))
 
 
+def price_repair_audit(raw_transactions_df: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per product: event rows whose original price the repair divided by 100, with the range
+    of prices before and after, against the latest catalogue record's original price.
+
+    Rows are cleaned as for the warehouse (blocked addresses out, contract
+    applied), keeping the parsed price from before the repair. Events are counted
+    per (product, parsed price) before the join, so a hot product joins as one row
+    per distinct price.
+    """
+    flat = cleaning.parse_prices(cleaning.flatten_details(cleaning.filter_blocked_ips(
+        cleaning.null_empty_details(raw_transactions_df))))
+    checked = contracts.enforce_contract(flat, TRANSACTION_CONTRACT)
+    repaired = cleaning.repair_prices(checked.withColumn("parsed_original", F.col("original_price")))
+    changed = repaired.where(F.col("product_id").isNotNull()
+                             & ~F.col("original_price").eqNullSafe(F.col("parsed_original")))
+    per_price = changed.groupBy("product_id", "parsed_original", "original_price").agg(F.count(F.lit(1)).alias("n"))
+    listed = catalogue.select("product_id", prices.money_to_double(F.col("original_price")).alias("catalogue_original"))
+    joined = per_price.join(listed, on="product_id", how="left")
+    agrees = F.col("original_price") == F.col("catalogue_original")
+    return joined.groupBy("product_id").agg(
+        F.sum("n").cast("long").alias("repaired_events"),
+        F.min("parsed_original").alias("min_before"),
+        F.max("parsed_original").alias("max_before"),
+        F.min("original_price").alias("min_after"),
+        F.max("original_price").alias("max_after"),
+        F.max("catalogue_original").alias("catalogue_original"),
+        F.coalesce(F.sum(F.when(agrees, F.col("n"))), F.lit(0)).cast("long").alias("matching_catalogue"),
+    )
+
+
+def price_repair_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired event prices per product against the latest catalogue original price."""
+    catalogue = latest_catalogue(scan_documents(spark, tables_dir, "product"))
+    return price_repair_audit(raw_transactions(spark, tables_dir), catalogue)
+
+
 def latest_catalogue(products: DataFrame) -> DataFrame:
     """One catalogue row per product: greatest last_updated, then _id, then the other columns,
     with its special price parsed from money text."""
@@ -374,6 +410,32 @@ FROM (SELECT product_id, {rs.money('original_price')} AS op, {rs.money('special_
 GROUP BY product_id, op, sp
 """
 
+PRICE_REPAIR_AUDIT_SQL = f"""
+WITH catalogue AS (
+    SELECT product_id, {rs.money('original_price')} AS catalogue_original FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC NULLS LAST,
+               _id DESC, product_name DESC NULLS LAST, original_price DESC NULLS LAST,
+               special_price DESC NULLS LAST) AS rn
+        FROM product_docs WHERE product_id IS NOT NULL
+    ) WHERE rn = 1
+), kept AS (
+    SELECT * EXCLUDE (details), {rs.NULLED_DETAILS} AS d FROM transaction_docs
+    WHERE (ip IS NULL OR ip NOT IN ({rs.BLOCKLIST})) AND {rs.TRANSACTION_ACCEPTED}
+), priced AS (
+    SELECT product_id, {rs.money('original_price')} AS op, {rs.money('special_price')} AS sp
+    FROM (SELECT {rs.FLATTENED} FROM (SELECT CASE WHEN {rs.is_object('d')} THEN d::JSON END AS j FROM kept))
+), changed AS (
+    SELECT product_id, op AS before, op / 100 AS after FROM priced
+    WHERE product_id IS NOT NULL AND op IS NOT NULL AND sp IS NOT NULL AND op <> 0 AND sp / op < 0.1
+)
+SELECT c.product_id, CAST(count(*) AS BIGINT) AS repaired_events, min(before) AS min_before,
+       max(before) AS max_before, min(after) AS min_after, max(after) AS max_after,
+       max(k.catalogue_original) AS catalogue_original,
+       CAST(count(*) FILTER (WHERE after = k.catalogue_original) AS BIGINT) AS matching_catalogue
+FROM changed c LEFT JOIN catalogue k ON c.product_id = k.product_id
+GROUP BY c.product_id
+"""
+
 SESSION_STATS_SQL = f"""
 WITH per_session AS (
     SELECT access_day, short_term, count(*) AS n FROM ({rs.WAREHOUSE_TRANSACTIONS})

@@ -40,6 +40,7 @@ CASES = {
     "repeat_purchasers": (rp.repeat_purchasers_job, rp.REPEAT_PURCHASERS_SQL, None),
     "source_attribution": (rp.source_attribution_job, rp.SOURCE_ATTRIBUTION_SQL, None),
     "catalogue_price_history": (rp.catalogue_price_history_job, rp.CATALOGUE_PRICE_HISTORY_SQL, None),
+    "price_repair_audit": (rp.price_repair_audit_job, rp.PRICE_REPAIR_AUDIT_SQL, None),
     "product_price_drift": (rp.product_price_drift_job, rp.PRODUCT_PRICE_DRIFT_SQL, None),
     "user_activity": (rp.user_activity_job, rp.USER_ACTIVITY_SQL, None),
     "join_user_country": (rp.join_user_country_job, rp.JOIN_USER_COUNTRY_SQL, None),
