@@ -9,7 +9,6 @@ be bound to the wrong column.
 
 from __future__ import annotations
 
-import contextlib
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,21 +18,6 @@ from pyspark.sql.types import StructType
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
-@contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 class Warehouse:
     """A database of partitioned Parquet tables at ``location``."""
 
@@ -82,15 +66,25 @@ class Warehouse:
             self.qualified(table))
         return observed
 
+    def location_of(self, table: str) -> str:
+        """The storage location of a table, from its catalog entry."""
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)}").collect()
+        return next(r[1] for r in rows if r[0] == "Location")
+
     def replace_batches(self, table: str, df: DataFrame, schema: StructType, partition_by: str) -> Observation:
         """Create if absent, then replace exactly the partitions present in ``df``.
 
-        Rerunning a batch therefore leaves the table as it was, and other
-        batches are untouched.
+        The batch is written to the table's location with a per-write dynamic
+        partition overwrite, so only the partitions it holds are replaced and no
+        session setting changes; the catalog then picks up the partitions.
+        Rerunning a batch therefore leaves the table as it was, and other batches
+        are untouched.
         """
         self.ensure_table(table, schema, partition_by)
         observed = Observation(f"replace_{table}")
         batch = self._by_name(table, df).observe(observed, F.count(F.lit(1)).alias("rows"))
-        with dynamic_partition_overwrite(self.spark):
-            batch.write.insertInto(self.qualified(table), overwrite=True)
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by).parquet(self.location_of(table)))
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return observed
