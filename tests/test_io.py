@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from basketflow.operators import contracts
 from basketflow.plans.load import load_batch, new_warehouse, table_schema
-from basketflow.schemas import STRICT_TRANSACTION_CONTRACT, USER_CONTRACT
+from basketflow.schemas import STRICT_TRANSACTION_CONTRACT, USER_CONTRACT, TableContract
 from basketflow.sources import staging
 from basketflow.sources.warehouse import Warehouse
 
@@ -142,3 +142,21 @@ def test_ingest_stages_the_cleaned_window(spark, sf001, scratch):
     back = staged_batch(spark, scratch, "transaction", "2024-03-10")
     assert rows == cleaned.count()
     assert back.exceptAll(no_empty).count() == 0 and no_empty.exceptAll(back).count() == 0
+
+
+def test_concurrent_batch_replacements_keep_other_batches(spark, scratch):
+    from basketflow.plans import run_concurrently
+    warehouse = new_warehouse(spark, os.path.join(scratch, "run-x4"))
+    batch = staging.as_stored_text(_users(spark))
+    for day in ("2024-03-11", "2024-03-12"):
+        load_batch(warehouse, batch, USER_CONTRACT, day, replace=True)
+    second = TableContract("user_copy", USER_CONTRACT.columns)
+    for day in ("2024-03-11", "2024-03-12"):
+        load_batch(warehouse, batch, second, day, replace=True)
+    run_concurrently({
+        name: (lambda c=contract: load_batch(warehouse, batch.limit(2), c, "2024-03-12", replace=True))
+        for name, contract in (("a", USER_CONTRACT), ("b", second))
+    })
+    for table in ("user", "user_copy"):
+        counts = {r[0]: r[1] for r in warehouse.table(table).groupBy("batch_date").count().collect()}
+        assert counts["2024-03-11"] == 3 and counts["2024-03-12"] <= 2
