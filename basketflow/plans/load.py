@@ -3,8 +3,8 @@
 A load reads the staged CSV with the stored types (timestamps as text),
 splits it by the table contract, appends (or replaces) the accepted rows under
 their batch_date and appends the rejected rows with their reasons to the
-table's rejects table. Both outputs are filters over one narrow scan of the
-staged files.
+table's rejects table. Both outputs are filters over a narrow scan of the
+staged files, written by two concurrent jobs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..sources import staging
 from ..sources.documents import scan_documents
 from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
-from . import DEFAULT_AS_OF
+from . import DEFAULT_AS_OF, run_concurrently
 from . import reference_sql as rs
 from .ingest import ingest_source
 
@@ -48,9 +48,14 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, contract: TableContract,
     accepted = accepted.withColumn(BATCH_COLUMN, F.lit(batch_date))
     rejected = rejected.withColumn(BATCH_COLUMN, F.lit(batch_date))
     write = warehouse.replace_batches if replace else warehouse.append
-    ok = write(contract.name, accepted, table_schema(contract), BATCH_COLUMN)
-    bad = write(f"{contract.name}_rejects", rejected, rejects_schema(contract), BATCH_COLUMN)
-    return int(ok.get["rows"]), int(bad.get["rows"])
+    for table, schema in ((contract.name, table_schema(contract)),
+                          (f"{contract.name}_rejects", rejects_schema(contract))):
+        warehouse.ensure_table(table, schema, BATCH_COLUMN)
+    done = run_concurrently({
+        "accepted": lambda: write(contract.name, accepted, table_schema(contract), BATCH_COLUMN),
+        "rejected": lambda: write(f"{contract.name}_rejects", rejected, rejects_schema(contract), BATCH_COLUMN),
+    })
+    return int(done["accepted"].get["rows"]), int(done["rejected"].get["rows"])
 
 
 def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, source: str, batch_date: str,
@@ -97,11 +102,22 @@ def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_d
     batches = ((start + dt.timedelta(days=1)).date().isoformat(), end.date().isoformat())
     staged = (spark.read.schema(table_schema(TRANSACTION_CONTRACT)).parquet(staged_path)
               .where(F.col(BATCH_COLUMN).between(*batches)))
-    accepted, rejected = contracts.split_by_contract(staged, TRANSACTION_CONTRACT)
-    ok = warehouse.replace_batches("transaction", accepted, table_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
-    bad = warehouse.replace_batches("transaction_rejects", rejected, rejects_schema(TRANSACTION_CONTRACT),
-                                    BATCH_COLUMN)
-    return int(ok.get["rows"]), int(bad.get["rows"])
+    return load_batch_partitions(warehouse, staged, TRANSACTION_CONTRACT)
+
+
+def load_batch_partitions(warehouse: Warehouse, batches: DataFrame, contract: TableContract) -> tuple[int, int]:
+    """Check rows that already carry their batch_date and replace those batches in the table
+    and its rejects table; returns (accepted, rejected) row counts."""
+    accepted, rejected = contracts.split_by_contract(batches, contract)
+    for table, schema in ((contract.name, table_schema(contract)),
+                          (f"{contract.name}_rejects", rejects_schema(contract))):
+        warehouse.ensure_table(table, schema, BATCH_COLUMN)
+    done = run_concurrently({
+        "accepted": lambda: warehouse.replace_batches(contract.name, accepted, table_schema(contract), BATCH_COLUMN),
+        "rejected": lambda: warehouse.replace_batches(f"{contract.name}_rejects", rejected,
+                                                      rejects_schema(contract), BATCH_COLUMN),
+    })
+    return int(done["accepted"].get["rows"]), int(done["rejected"].get["rows"])
 
 
 # ---------------------------------------------------------------- jobs over raw exports
