@@ -39,6 +39,8 @@ def test_cleaning_prunes_columns(spark, sf001):
 @pytest.mark.parametrize("job", [
     cl.clean_transactions_job, cl.flag_crawlers_job, cl.filter_private_networks_job, rp.conversion_stats_job,
     rp.product_stats_job, rp.view_stats_job, rp.view_stats_approx_job, rp.conversion_stats_latest_user_job,
+    rp.action_funnel_job, rp.session_stats_job, rp.repeat_purchasers_job, rp.source_attribution_job,
+    rp.catalogue_price_history_job, rp.price_repair_audit_job, rp.product_price_drift_job,
 ])
 def test_no_python_in_plans(spark, sf001, job):
     plan = _plan(job(spark, sf001))
