@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import activity, cleaning, contracts
-from ..schemas import TRANSACTION_CONTRACT, TRANSACTION_DOC_SCHEMA, VIEW_STATS_SCHEMA
+from ..schemas import CONVERSION_STATS_SCHEMA, TRANSACTION_CONTRACT, TRANSACTION_DOC_SCHEMA, VIEW_STATS_SCHEMA
 from ..sources.documents import scan_documents, table_path
 from ..workdirs import new_run_dir
 from ..plans import reports as rp
@@ -87,11 +88,19 @@ def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_events(read_file_stream(spark, path, TRANSACTION_DOC_SCHEMA))
 
 
+def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The report a streaming query last wrote; empty and typed when no micro-batch has run."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def streaming_view_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the event documents into the daily report; returns the report."""
     run = new_run_dir(spark, "stream-view-stats")
     start_view_stats(_event_stream(spark, tables_dir), f"{run}/report", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(VIEW_STATS_SCHEMA).parquet(f"{run}/report").orderBy(F.asc_nulls_first("stamp"))
+    return read_report(spark, f"{run}/report", VIEW_STATS_SCHEMA).orderBy(F.asc_nulls_first("stamp"))
 
 
 def streaming_conversion_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,4 +109,4 @@ def streaming_conversion_stats_job(spark: SparkSession, tables_dir: str) -> Data
     users = rp.warehouse_users(scan_documents(spark, tables_dir, "user"))
     start_conversion_stats(_event_stream(spark, tables_dir), users, f"{run}/report",
                            f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/report")
+    return read_report(spark, f"{run}/report", CONVERSION_STATS_SCHEMA)

@@ -75,3 +75,14 @@ def test_streaming_reports_equal_batch_after_restarts(spark, sf001, tmp_path):
     batch_tx = rp.warehouse_transactions(raw)
     assert rows_of(spark.read.parquet(f"{run}/views")) == rows_of(rp.view_stats(batch_tx))
     assert rows_of(spark.read.parquet(f"{run}/conv")) == rows_of(rp.conversion_stats(batch_tx, users))
+
+
+def test_streaming_report_without_files_is_empty_and_typed(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    run = str(tmp_path / "run")
+    events = sr.checked_events(inc.read_file_stream(spark, landing, TRANSACTION_DOC_SCHEMA))
+    sr.start_view_stats(events, f"{run}/views", f"{run}/views_ck").awaitTermination()
+    report = sr.read_report(spark, f"{run}/views", sr.VIEW_STATS_SCHEMA)
+    assert report.count() == 0 and report.columns == ["stamp", "access_cnts", "access_users", "page_views",
+                                                      "pv_per_user"]
