@@ -24,7 +24,7 @@ REST = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 
 def escape(text: Column) -> Column:
     """``text`` without any control string; ``unescape`` is its inverse."""
-    return F.regexp_replace(text, r"([<\[])(\\*)" + REST, r"$1$2\\\\")
+    return F.regexp_replace(text, r"([<\[])(\\*)" + REST, r"$1$2\\")
 
 
 def unescape(text: Column) -> Column:

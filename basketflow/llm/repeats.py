@@ -38,7 +38,7 @@ WINDOW, ANCHOR, SIDE = 50, 20, 15
 #: Windows hashed, bytes settled before the shuffle, and bytes put into suffix order at a time.
 CHUNK, BATCH, SORTED = 1 << 20, 1 << 23, 1 << 20
 #: Different segments of one anchor beyond which they are dealt out by window.
-WIDE = 2000
+WIDE = 8000
 LAST_ID = 2**63 - 1
 ODD = [np.uint64(xxhash.xxh64_intdigest(str(i)) | 1) for i in range(5)]
 #: A segment: ``left`` and ``right`` are hashes of the bytes around the anchor, 0 if no window needs them.
@@ -80,7 +80,8 @@ def segments(text: bytes, doc: int, first: int = 0) -> list[np.ndarray]:
 
     found = np.zeros(len(at), SEGMENT)
     found["anchor"], found["doc"], found["start"], found["windows"] = hashes[at], doc, start + first, end - start
-    found["body"] = [body_hash(text[a:b]) for a, b in zip(start.tolist(), (end + WINDOW - 1).tolist(), strict=True)]
+    bodies = [xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), (end + WINDOW - 1).tolist(), strict=True)]
+    found["body"] = np.array(bodies, np.uint64) >> np.uint64(16)
     for side, has, where in (("left", start <= at - SIDE, at - SIDE), ("right", end > at - SIDE + 1, at + ANCHOR)):
         where = where[has]
         found[side][has] = ((eight[where] * ODD[3] ^ eight[where + SIDE - 8] * ODD[4]) >> np.uint64(48)) | np.uint64(1)
@@ -88,11 +89,12 @@ def segments(text: bytes, doc: int, first: int = 0) -> list[np.ndarray]:
 
 
 def _settle(rows: np.ndarray) -> np.ndarray:
-    """Sorts segments by anchor, body and document, and settles those that also stand in a smaller document."""
-    rows = rows[np.lexsort((rows["doc"], rows["body"], rows["anchor"]))]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows["body"][1:] != rows["body"][:-1]) | (rows["anchor"][1:] != rows["anchor"][:-1])
-    rows["settled"] = rows["doc"] > rows["doc"][new][np.cumsum(new) - 1]
+    """Brings equal segments together, and settles those that also stand in a smaller document."""
+    rows = rows[np.argsort(rows["anchor"] + rows["body"] * ODD[0])]
+    new = np.flatnonzero(np.append(True, (rows["body"][1:] != rows["body"][:-1]) | (rows["anchor"][1:] != rows["anchor"][:-1]))[: len(rows)])
+    if len(rows):
+        least = np.minimum.reduceat(rows["doc"], new)
+        rows["settled"] = rows["doc"] > np.repeat(least, np.diff(np.append(new, len(rows))))
     return rows
 
 
@@ -137,14 +139,16 @@ def _cut(parts: int) -> Callable:
     return cut
 
 
-def _counts(*keys: np.ndarray) -> np.ndarray:
-    """For each row, how many rows have the same keys."""
-    order = np.lexsort(keys)
-    new = np.append(True, np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0))[: len(order)]
-    group = np.cumsum(new) - 1
-    out = np.empty(len(order), np.int64)
-    out[order] = np.bincount(group)[group] if len(order) else 0
-    return out
+def _spread(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, how many rows have its key, and whether they come from several documents."""
+    order = np.argsort(key)
+    new = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[: len(key)])
+    size, count, several = np.diff(np.append(new, len(key))), np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+    if len(key):
+        doc = doc[order]
+        count[order] = np.repeat(size, size)
+        several[order] = np.repeat(np.minimum.reduceat(doc, new) < np.maximum.reduceat(doc, new), size)
+    return count, several
 
 
 def _meet(part: pa.Table) -> pa.Table:
@@ -152,9 +156,10 @@ def _meet(part: pa.Table) -> pa.Table:
     rows = np.concatenate([_unpack(data.as_py()) for data in part["segments"]])
     settled, rows = rows[rows["settled"] == 1], _settle(rows[rows["settled"] == 0])
     settled, rows = np.concatenate([settled, rows[rows["settled"] == 1]]), rows[rows["settled"] == 0]
-    near = [(rows[side] > 0) & (_counts(rows[side], rows["anchor"]) > 1) for side in ("left", "right")]
+    rows = rows[_spread(rows["anchor"], rows["doc"])[1]]
+    near = [(rows[side] > 0) & _spread(rows["anchor"] + rows[side] * ODD[0], rows["doc"])[1] for side in ("left", "right")]
     rows = rows[near[0] | near[1]]
-    wide = _counts(rows["anchor"]) > WIDE
+    wide = _spread(rows["anchor"], rows["doc"])[0] > WIDE
     both = np.concatenate([settled, rows])
     return pa.table({
         "doc": both["doc"], "start": both["start"].astype(np.int64), "length": both["windows"].astype(np.int32) + WINDOW - 1,
@@ -167,13 +172,14 @@ def _meet(part: pa.Table) -> pa.Table:
 def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each 50-byte window of ``texts``: text, place in it, and a class that equal windows share."""
     sizes = np.array([len(t) for t in texts])
-    data = b"\0".join(texts) + bytes(2 * WINDOW)
+    # No UTF-8 text holds the byte that parts them, so no window across two texts equals one inside a text.
+    data = b"\xff".join(texts) + b"\xff" * 2 * WINDOW
     n = int(sizes.sum()) + len(texts)
 
     # Suffixes in the order of their first 64 bytes, by doubling.
     keys = _numbers(data)[:n].byteswap()
     for reach in (8, 16, 32, 64):
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         if reach < 64:
             rank = np.zeros(n + reach, np.uint64)
             rank[order] = np.cumsum(np.append(True, keys[order][1:] != keys[order][:-1]))
@@ -181,14 +187,14 @@ def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     # Backward extension: a byte put before the suffixes of an interval leads to an interval
     # of suffixes one byte longer. The transform gives these steps; all intervals take one at a time.
-    place = np.empty(n + 1, np.int64)
+    place = np.empty(n + 1, np.int32)
     place[order], place[n] = np.arange(n), n
     follower = place[order + 1]  # where the suffix without its first byte stands
     first = np.frombuffer(data, np.uint8)[order]
     edge = np.append(True, first[1:] != first[:-1])
     apart = edge
     for _ in range(1, WINDOW):
-        interval = np.append(np.cumsum(apart), 0)[follower]
+        interval = np.append(np.cumsum(apart, dtype=np.int32), np.int32(0))[follower]
         apart = edge | np.append(True, interval[1:] != interval[:-1])
     group = np.empty(n, np.int64)
     group[order] = np.cumsum(apart)
@@ -239,10 +245,16 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _marks_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple]]]:
-    """Each row's text and those of its marks that are for this text."""
-    for text, marks in zip(batch["text"], batch["marks"], strict=True):
+    """Each row's text and those of its marks (start, end, body, anchor, wide) that are for this text."""
+    marks = batch["marks"]
+    sizes = marks.value_lengths().fill_null(0).to_pylist()
+    start, length, body, anchor, wide = (column.to_pylist() for column in marks.flatten().flatten())
+    at = 0
+    for text, size in zip(batch["text"], sizes, strict=True):
         text = text.as_py()
-        yield text, [m for m in marks.as_py() or () if body_hash(text[m["start"] : m["start"] + m["length"]]) == m["body"]]
+        own = slice(at, at := at + size)
+        yield text, [(a, a + n, *more) for a, n, *more in zip(start[own], length[own], body[own], anchor[own], wide[own], strict=True)
+                     if xxhash.xxh64_intdigest(text[a : a + n]) >> 16 == more[0]]
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,25 +262,25 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, (text, marks) in zip(batch["doc"].to_pylist(), _marks_of(batch), strict=True):
-            for m in marks:
-                part = text[m["start"] : m["start"] + m["length"]]
-                if not m["wide"]:
-                    rows.append((m["anchor"], doc, m["start"], part))
-                    continue
-                for i in range(len(part) - WINDOW + 1):
-                    rows.append((body_hash(part[i : i + WINDOW]), doc, m["start"] + i, part[i : i + WINDOW]))
+            for start, end, _, anchor, wide in marks:
+                if wide:
+                    windows = [(i, text[i : i + WINDOW]) for i in range(start, end - WINDOW + 1)]
+                    rows += [(body_hash(window), doc, i, window) for i, window in windows]
+                else:
+                    rows.append((anchor, doc, start, text[start:end]))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["anchor", "doc", "start", "excerpt"])
 
 
-def _removed(text: bytes, marks: list[tuple]) -> np.ndarray:
-    """Edges of the removed stretches of a text: start, end, start, end..."""
-    change = np.zeros(len(text) + 1, np.int32)
-    for m in marks:
-        change[m["start"]] += 1
-        change[m["start"] + m["length"]] -= 1
-    inside = np.append(0, np.cumsum(change)) > 0
-    return np.flatnonzero(inside[1:] != inside[:-1])
+def _removed(marks: list[tuple]) -> list[int]:
+    """Edges of the removed stretches of a text: start, end, start, end... in order."""
+    edges: list[int] = []
+    for start, end, *_ in sorted(marks):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    return edges
 
 
 def _apply(keep_text: bool) -> Callable:
@@ -276,8 +288,8 @@ def _apply(keep_text: bool) -> Callable:
         for batch in batches:
             rows = []
             for text, marks in _marks_of(batch):
-                edges = _removed(text, marks)
-                cuts = [0, *edges.tolist(), len(text)]
+                edges = _removed(marks)
+                cuts = [0, *edges, len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
                 rows.append((len(text), len(text) - len(kept), len(edges) // 2,
                              kept.decode("utf-8", "ignore") if keep_text else hashlib.sha256(kept).hexdigest()))
