@@ -24,11 +24,6 @@ INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 INTEGER_TEXT = r"^[-+]?[0-9]+\z"
 
 
-def parse_object(details: Column) -> Column:
-    """The details text as a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(details)
-
-
 # Keys read from ``details``: the product columns, quantity and their misspelt aliases.
 DETAIL_KEYS: list[str] = PRODUCT_TEXT_FIELDS + ["quantity"] + list(KEY_FALLBACKS.values())
 
@@ -38,9 +33,13 @@ def parse_fields(details: Column, keys: list[str] | None = None) -> Column:
 
     Only the listed keys are materialised. An absent key is SQL NULL, a JSON null
     is a null variant, and text that is not a JSON object gives a NULL struct.
+    The text is parsed as the value of a field, because the parser ignores what
+    follows a whole document but not what follows a value.
     """
     keys = DETAIL_KEYS if keys is None else keys
-    return F.from_json(details, ", ".join(f"`{k}` variant" for k in keys))
+    fields = ", ".join(f"`{k}`: variant" for k in keys)
+    wrapped = F.concat(F.lit('{"d":'), details, F.lit("}"))
+    return F.from_json(wrapped, f"d struct<{fields}>", {"allowSingleQuotes": "false"}).getField("d")
 
 
 def _lookup(parsed: Column, key: str) -> Column:

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 WINDOW_DAYS = 7
 
-# Stored text form of timestamps: always six fraction digits, so it parses back
-# to the same microsecond.
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def to_datetime(as_of: str | dt.datetime | dt.date | None) -> dt.datetime:
     """A naive UTC datetime from text ('2024-03-10' or '2024-03-10 06:00:00'), a date or None (now)."""
@@ -57,8 +53,18 @@ def in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
 
 
 def timestamp_text(ts: Column) -> Column:
-    """Fixed-format text of a timestamp (see TIMESTAMP_TEXT_FORMAT)."""
-    return F.date_format(ts, TIMESTAMP_TEXT_FORMAT)
+    """Fixed-format text of a TIMESTAMP_NTZ: 'yyyy-MM-dd HH:mm:ss' and six fraction digits.
+
+    A cast keeps the clock time as it is; ``date_format`` would take it through the
+    session time zone, which has no such time when clocks go forward.
+    """
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
+def next_day(ts: Column) -> Column:
+    """The day after a TIMESTAMP_NTZ's date, as 'yyyy-MM-dd'."""
+    return F.date_add(F.to_date(ts), 1).cast("string")
 
 
 def text_timestamp(text: Column) -> Column:

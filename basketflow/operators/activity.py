@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import crawlers
+
 
 def user_activity(transactions: DataFrame) -> DataFrame:
     """One row per user_id: access_cnts 1 (0 for the NULL id), is_purchase 1 if any
@@ -159,8 +161,8 @@ def product_price_drift(transactions: DataFrame, catalogue: DataFrame) -> DataFr
     catalogue_special, mismatched_events (priced events whose price differs from
     a known catalogue price).
     """
-    per_price = (transactions.where(F.col("product_id").isNotNull())
-                 .groupBy("product_id", "special_price").agg(F.count(F.lit(1)).alias("n")))
+    per_price = (transactions.groupBy("product_id", "special_price").agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.when(F.col("n") > 0, F.col("product_id").isNotNull())))
     joined = per_price.join(catalogue.select("product_id", "catalogue_special"), on="product_id", how="left")
     price, listed = F.col("special_price"), F.col("catalogue_special")
     differs = price.isNotNull() & listed.isNotNull() & (price != listed)
@@ -174,6 +176,53 @@ def product_price_drift(transactions: DataFrame, catalogue: DataFrame) -> DataFr
     )
 
 
+def accounts_by(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key combination: distinct accounts, and those with a purchase there."""
+    flags = transactions.groupBy(*keys, "user_id").agg(F.max((F.col("action") == "purchase").cast("int")).alias("bought"))
+    return flags.groupBy(*keys).agg(
+        F.count("user_id").alias("total_access_cnts"),
+        F.count(F.when(F.col("bought") == 1, F.col("user_id"))).alias("total_purchase"),
+    )
+
+
+def crawler_share(transactions: DataFrame) -> DataFrame:
+    """Per access_day: events and sessions, in all and flagged by the literal and by the contains test.
+
+    Events are first counted per (day, session), which merges map-side and needs
+    one pass for all counts.
+    """
+    tests = {"literal": crawlers.agent_inside_token, "contains": crawlers.token_inside_agent}
+    flagged = {name: F.coalesce(test(F.col("user_agent"), None), F.lit(False)).cast("long") for name, test in tests.items()}
+    sessions = transactions.groupBy("access_day", "short_term").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(flag).alias(name) for name, flag in flagged.items()])
+    days = sessions.groupBy("access_day").agg(
+        F.sum("n").alias("page_views"), F.count("short_term").alias("access_cnts"),
+        *[total for name in tests for total in (
+            F.sum(name).alias(f"{name}_views"),
+            F.count(F.when(F.col(name) > 0, F.col("short_term"))).alias(f"{name}_sessions"))])
+    shares = {name: (F.col(f"{name}_views") / F.col("page_views")).alias(f"{name}_share") for name in tests}
+    return days.select("access_day", "page_views", "access_cnts", "literal_views", "literal_sessions", shares["literal"],
+                       "contains_views", "contains_sessions", shares["contains"])
+
+
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Per month in which accounts were first active, and months later: how many of them are active then.
+
+    Days that are no calendar date written 'yyyy-MM-dd' are left out. An account is
+    reduced to its set of months before anything is joined or shuffled twice.
+    """
+    day = F.when(F.col("access_day").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("access_day").try_cast("date"))
+    months = transactions.select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).where("month IS NOT NULL")
+    accounts = months.groupBy("user_id").agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
+    active = (accounts.select("first", F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("accounts")))
+    everyone = F.max("accounts").over(Window.partitionBy("first"))
+    cohort = F.concat(F.lpad(F.floor(F.col("first") / 12).cast("string"), 4, "0"), F.lit("-"),
+                      F.lpad((F.col("first") % 12 + 1).cast("string"), 2, "0"))
+    return active.select(cohort.alias("cohort"), "months_later", "accounts", everyone.alias("cohort_accounts"),
+                         (F.col("accounts") / everyone).alias("retention"))
+
+
 def session_stats(transactions: DataFrame, keys: list[str]) -> DataFrame:
     """Per key combination: sessions, single-event (bounced) sessions, bounce rate and events per session.
 

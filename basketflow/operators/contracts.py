@@ -1,9 +1,8 @@
 """Table contract checks.
 
 A row breaks the contract when a required column is NULL or, for text, empty.
-``with_reasons`` adds the names of the broken columns as an array, computed in
-the same projection as the rest of the row; accepted and rejected rows are two
-filters over it, so checking adds no shuffle.
+Accepted and rejected rows are two filters over the input, so checking adds no
+shuffle; rejected rows carry the names of the broken columns as an array.
 """
 
 from __future__ import annotations
@@ -40,11 +39,6 @@ def accepts(df: DataFrame, contract: TableContract) -> Column:
     return ok
 
 
-def with_reasons(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Every row, with the array of broken required columns."""
-    return df.withColumn(REASONS, reasons(df, contract))
-
-
 def enforce_contract(df: DataFrame, contract: TableContract) -> DataFrame:
     """Rows that break no rule, unchanged."""
     return df.where(accepts(df, contract))
@@ -60,16 +54,14 @@ def split_by_contract(df: DataFrame, contract: TableContract) -> tuple[DataFrame
     return enforce_contract(df, contract), contract_rejects(df, contract)
 
 
-class ContractViolation(RuntimeError):
-    """Raised when a strict load meets a row that breaks the contract."""
-
-
 def require_contract(df: DataFrame, contract: TableContract) -> DataFrame:
     """The input unchanged, guarded so that the first bad row fails the whole job.
 
-    The guard is a filter evaluated with the rest of the stage: a write of the
-    result aborts through the output committer and leaves no files behind, and
-    the error names the broken column.
+    The guard is evaluated with the rest of the stage: a write of the result
+    aborts through the output committer and leaves no files behind, and the error
+    names the broken column. It stands in a filter, for steps that read no column,
+    and on every column, so that a later filter or join on one cannot remove a bad
+    row before the guard has seen it.
     """
     first_broken = F.coalesce(*[F.when(_broken(df, n), F.lit(n)) for n in contract.required], F.lit(None))
     message = F.concat(
@@ -78,4 +70,4 @@ def require_contract(df: DataFrame, contract: TableContract) -> DataFrame:
         F.lit("' is NULL or empty"),
     )
     guard = F.when(first_broken.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return df.where(guard.cast("boolean"))
+    return df.where(guard.cast("boolean")).select(*[F.when(guard, F.col(c)).alias(c) for c in df.columns])

@@ -8,15 +8,17 @@ run; sources without a table are reported with zero rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions import timeutil
 from ..operators import cleaning, latest
 from ..schemas import DOCUMENT_SOURCES, PRODUCT_DOC_SCHEMA, TRANSACTION_CONTRACT, USER_CONTRACT
 from ..sources import staging
-from ..sources.documents import scan_documents
+from ..sources.documents import scan_documents, table_path
 from ..workdirs import new_run_dir
 from . import DEFAULT_AS_OF, run_concurrently
 from . import reference_sql as rs
@@ -41,6 +43,26 @@ INGEST_RESULT_SCHEMA = StructType([
 ])
 
 
+@dataclass(frozen=True)
+class PassThrough:
+    """A source without a cleaner: its table and the column that places a row in a window."""
+    table: str
+    window_column: str = "last_updated"
+
+
+def ingest_unchanged(spark: SparkSession, tables_dir: str, staging_root: str, name: str, source: PassThrough,
+                     as_of) -> tuple[str, int]:
+    """Stage one window of a source as it is, as Parquet, which keeps every type; returns (path, rows).
+
+    A rerun replaces the batch.
+    """
+    rows = spark.read.parquet(table_path(tables_dir, source.table)).where(
+        timeutil.in_window(F.col(source.window_column), *timeutil.extraction_window(as_of)))
+    path, observed = staging.batch_path(staging_root, name, timeutil.batch_date(as_of)), Observation(f"stage_{name}")
+    rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return path, int(observed.get["rows"])
+
+
 def extract(spark: SparkSession, tables_dir: str, source: str, as_of) -> DataFrame:
     """One window of a source, cleaned when the source has a cleaner."""
     window = cleaning.window_filter(scan_documents(spark, tables_dir, source), as_of)
@@ -78,16 +100,22 @@ def registry_sources(spark: SparkSession, tables_dir: str, name: str = "sources"
 
 
 def ingest_sources(spark: SparkSession, tables_dir: str, staging_root: str, as_of,
-                   registry_name: str = "sources") -> DataFrame:
+                   registry_name: str = "sources", added: dict[str, PassThrough] | None = None) -> DataFrame:
     """Ingest each distinct listed source once; one row per source: source, batch_date, rows.
 
-    The sources are independent jobs and run concurrently.
+    ``added`` names further sources, staged unchanged; a listed source that is in
+    neither has no table and counts 0 rows. The sources are independent jobs and run
+    concurrently.
     """
+    added = added or {}
     batch = timeutil.batch_date(as_of)
     sources = registry_sources(spark, tables_dir, registry_name)
     staged = run_concurrently({
         source: (lambda s=source: ingest_source(spark, tables_dir, staging_root, s, as_of)[1])
-        for source in sources if source in DOCUMENT_SOURCES and source in STAGED_SCHEMAS
+        for source in sources if source in DOCUMENT_SOURCES and source in STAGED_SCHEMAS and source not in added
+    } | {
+        source: (lambda s=source: ingest_unchanged(spark, tables_dir, staging_root, s, added[s], as_of)[1])
+        for source in sources if source in added
     })
     results = [(source, batch, staged.get(source, 0)) for source in sources]
     return spark.createDataFrame(results, INGEST_RESULT_SCHEMA)
@@ -96,14 +124,10 @@ def ingest_sources(spark: SparkSession, tables_dir: str, staging_root: str, as_o
 # ---------------------------------------------------------------- jobs over raw exports
 
 def _ingest_job(spark: SparkSession, tables_dir: str, source: str, as_of) -> DataFrame:
-    """Stage one window and return the batch as cleaned.
-
-    CSV cannot tell empty text from NULL, so the staged copy reads empty text
-    back as NULL; the result is the cleaned batch itself, with text unchanged.
-    """
+    """Stage one window and return the staged batch, as Parquet, which keeps empty text apart from NULL."""
     root = new_run_dir(spark, f"ingest-{source}")
-    ingest_source(spark, tables_dir, root, source, as_of)
-    return extract(spark, tables_dir, source, as_of)
+    ingest_source(spark, tables_dir, root, source, as_of, "parquet")
+    return staged_batch(spark, root, source, as_of, "parquet")
 
 
 def ingest_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -121,6 +145,13 @@ def ingest_products_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return _ingest_job(spark, tables_dir, "product", as_of)
 
 
+def ingest_new_source_job(spark: SparkSession, tables_dir: str, as_of="2024-01-15") -> DataFrame:
+    """Add the web site's event log as a source and stage one window of it unchanged; returns the batch."""
+    website = PassThrough("events", "ts")
+    path, _ = ingest_unchanged(spark, tables_dir, new_run_dir(spark, "ingest-website"), "website", website, as_of)
+    return spark.read.parquet(path)
+
+
 def ingest_sources_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stage every source the registry lists; one row per source with its row count."""
     return ingest_sources(spark, tables_dir, new_run_dir(spark, "ingest-sources"), as_of)

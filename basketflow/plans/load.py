@@ -47,15 +47,25 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, contract: TableContract,
     accepted, rejected = contracts.split_by_contract(batch, contract)
     accepted = accepted.withColumn(BATCH_COLUMN, F.lit(batch_date))
     rejected = rejected.withColumn(BATCH_COLUMN, F.lit(batch_date))
-    write = warehouse.replace_batches if replace else warehouse.append
-    for table, schema in ((contract.name, table_schema(contract)),
-                          (f"{contract.name}_rejects", rejects_schema(contract))):
+    return _write_both(warehouse, accepted, rejected, contract, [batch_date] if replace else None)
+
+
+def _write_both(warehouse: Warehouse, accepted: DataFrame, rejected: DataFrame, contract: TableContract,
+                batches: list[str] | None) -> tuple[int, int]:
+    """Write accepted and rejected rows at the same time, replacing ``batches`` or appending."""
+    outputs = {contract.name: (accepted, table_schema(contract)),
+               f"{contract.name}_rejects": (rejected, rejects_schema(contract))}
+    for table, (_, schema) in outputs.items():
         warehouse.ensure_table(table, schema, BATCH_COLUMN)
-    done = run_concurrently({
-        "accepted": lambda: write(contract.name, accepted, table_schema(contract), BATCH_COLUMN),
-        "rejected": lambda: write(f"{contract.name}_rejects", rejected, rejects_schema(contract), BATCH_COLUMN),
-    })
-    return int(done["accepted"].get["rows"]), int(done["rejected"].get["rows"])
+
+    def write(table: str):
+        rows, schema = outputs[table]
+        if batches is None:
+            return warehouse.append(table, rows, schema, BATCH_COLUMN)
+        return warehouse.replace_batches(table, rows, schema, BATCH_COLUMN, batches)
+
+    done = run_concurrently({table: (lambda t=table: write(t)) for table in outputs})
+    return tuple(int(done[table].get["rows"]) for table in outputs)
 
 
 def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, source: str, batch_date: str,
@@ -86,38 +96,24 @@ def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_d
     All windows run as one job: each event's batch is the day after its
     last_updated date. The cleaned windows are staged once as Parquet,
     partitioned by batch, and the accepted rows and the rejects are loaded from
-    that staged copy, so cleaning runs once. Dynamic partition overwrite
-    replaces exactly the batches written, so rerunning a day replaces that
-    day's batch only. Windows do not overlap, so no event is loaded twice.
+    that staged copy, so cleaning runs once. All batches of the range are replaced,
+    also those that have no rows any more, and no others. Windows do not overlap,
+    so no event is loaded twice. Rows are brought together by batch before each
+    write, which gives a few files per day; Spark still splits a large day.
     """
     start = timeutil.to_datetime(first_day)
     end = timeutil.to_datetime(last_day) + dt.timedelta(days=1)
     raw = scan_documents(spark, tables_dir, "transaction").where(
         timeutil.in_window(F.col("last_updated"), start, end))
-    batch_of = F.date_format(F.date_add(F.to_date(F.col("last_updated")), 1), "yyyy-MM-dd")
-    cleaned = cleaning.clean_transactions(raw).withColumn(BATCH_COLUMN, batch_of)
-    staged_path = f"{staging_root.rstrip('/')}/transaction_daily"
-    (staging.as_stored_text(cleaned).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(staged_path))
-    batches = ((start + dt.timedelta(days=1)).date().isoformat(), end.date().isoformat())
-    staged = (spark.read.schema(table_schema(TRANSACTION_CONTRACT)).parquet(staged_path)
-              .where(F.col(BATCH_COLUMN).between(*batches)))
-    return load_batch_partitions(warehouse, staged, TRANSACTION_CONTRACT)
-
-
-def load_batch_partitions(warehouse: Warehouse, batches: DataFrame, contract: TableContract) -> tuple[int, int]:
-    """Check rows that already carry their batch_date and replace those batches in the table
-    and its rejects table; returns (accepted, rejected) row counts."""
-    accepted, rejected = contracts.split_by_contract(batches, contract)
-    for table, schema in ((contract.name, table_schema(contract)),
-                          (f"{contract.name}_rejects", rejects_schema(contract))):
-        warehouse.ensure_table(table, schema, BATCH_COLUMN)
-    done = run_concurrently({
-        "accepted": lambda: warehouse.replace_batches(contract.name, accepted, table_schema(contract), BATCH_COLUMN),
-        "rejected": lambda: warehouse.replace_batches(f"{contract.name}_rejects", rejected,
-                                                      rejects_schema(contract), BATCH_COLUMN),
-    })
-    return int(done["accepted"].get["rows"]), int(done["rejected"].get["rows"])
+    cleaned = cleaning.clean_transactions(raw).withColumn(BATCH_COLUMN, timeutil.next_day(F.col("last_updated")))
+    staged_path = f"{staging_root.rstrip('/')}/transaction_daily-{uuid.uuid4().hex[:12]}"
+    staging.as_stored_text(cleaned).hint("rebalance", BATCH_COLUMN).write.partitionBy(BATCH_COLUMN).parquet(staged_path)
+    staged = spark.read.schema(table_schema(TRANSACTION_CONTRACT)).parquet(staged_path)
+    accepted, rejected = (rows.hint("rebalance", BATCH_COLUMN)
+                          for rows in contracts.split_by_contract(staged, TRANSACTION_CONTRACT))
+    days = (end.date() - start.date()).days
+    batches = [(start.date() + dt.timedelta(days=i + 1)).isoformat() for i in range(days)]
+    return _write_both(warehouse, accepted, rejected, TRANSACTION_CONTRACT, batches)
 
 
 # ---------------------------------------------------------------- jobs over raw exports

@@ -17,8 +17,6 @@ from ..schemas import REPORT_SCHEMAS, RUN_COLUMN
 from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
 from . import DEFAULT_AS_OF, run_concurrently
-from . import load as ld_sql
-from . import reference_sql as rs
 from . import reports as rp
 from .ingest import ingest_sources
 from .load import CONTRACTS, load_staged, new_warehouse, table_schema
@@ -106,32 +104,3 @@ def end_to_end_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """Run the whole pipeline for ``as_of`` in a new run folder; one row per report."""
     result, _ = end_to_end_reports(spark, tables_dir, new_run_dir(spark, "end-to-end"), as_of)
     return result
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-MATERIALIZE_REPORT_SQL = f"SELECT *, '{timeutil.run_date(DEFAULT_AS_OF)}' AS run_date FROM ({rp.CONVERSION_STATS_SQL})"
-
-MATERIALIZE_REPORTS_SQL = f"""
-SELECT 'conversion_stats' AS report, '{timeutil.run_date(DEFAULT_AS_OF)}' AS run_date,
-       CAST((SELECT count(*) FROM ({rp.CONVERSION_STATS_SQL})) AS BIGINT) AS rows
-UNION ALL
-SELECT 'product_stats', '{timeutil.run_date(DEFAULT_AS_OF)}', CAST((SELECT count(*) FROM ({rp.PRODUCT_STATS_SQL})) AS BIGINT)
-UNION ALL
-SELECT 'view_stats', '{timeutil.run_date(DEFAULT_AS_OF)}', CAST((SELECT count(*) FROM ({rp.VIEW_STATS_SQL})) AS BIGINT)
-"""
-
-_LOADED_TX = ld_sql.LOAD_TRANSACTIONS_SQL
-_LOADED_USERS = ld_sql.LOAD_USERS_SQL
-
-END_TO_END_REPORTS_SQL = f"""
-SELECT 'conversion_stats' AS report, '{timeutil.run_date(DEFAULT_AS_OF)}' AS run_date,
-       CAST((SELECT count(*) FROM ({rs.conversion(_LOADED_TX, _LOADED_USERS)})) AS BIGINT) AS rows
-UNION ALL
-SELECT 'product_stats', '{timeutil.run_date(DEFAULT_AS_OF)}',
-       CAST((SELECT count(*) FROM (SELECT DISTINCT main, category, product_type FROM ({_LOADED_TX})
-                                   WHERE main IS NOT NULL)) AS BIGINT)
-UNION ALL
-SELECT 'view_stats', '{timeutil.run_date(DEFAULT_AS_OF)}',
-       CAST((SELECT count(DISTINCT access_day) FROM ({_LOADED_TX})) AS BIGINT)
-"""

@@ -146,21 +146,6 @@ def ts_text(column: str) -> str:
     return f"strftime({column}, '%Y-%m-%d %H:%M:%S.%f')"
 
 
-def conversion(transactions: str, users: str) -> str:
-    """DuckDB query: conversion per country over the given event and user queries."""
-    return f"""
-WITH activity AS (
-    SELECT user_id, CAST(count(DISTINCT user_id) AS BIGINT) AS access_cnts,
-           CAST(max(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS is_purchase
-    FROM ({transactions}) GROUP BY user_id
-)
-SELECT u.country, CAST(sum(a.access_cnts) AS BIGINT) AS total_access_cnts,
-       CAST(sum(a.is_purchase) AS BIGINT) AS total_purchase
-FROM activity a LEFT JOIN ({users}) u ON a.user_id = u.user_id
-GROUP BY u.country
-"""
-
-
 def traffic(transactions: str, keys: list[str], approx: bool = False) -> str:
     """DuckDB query: sessions, visitors, page views and views per visitor per key."""
     k = ", ".join(keys)

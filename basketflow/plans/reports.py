@@ -185,11 +185,11 @@ def view_stats_from_sketches_job(spark: SparkSession, tables_dir: str) -> DataFr
     to a sketch table partitioned by batch_date, and the report merges them.
     """
     transactions = warehouse_transactions(raw_transactions(spark, tables_dir)).withColumn(
-        "batch_date", F.date_format(F.date_add(F.to_date("last_updated"), 1), "yyyy-MM-dd"))
+        "batch_date", timeutil.next_day(F.col("last_updated")))
     warehouse = new_warehouse(spark, new_run_dir(spark, "view-sketches"))
     # One row per (batch, day): clustering the few sketch rows by batch writes one file per batch.
     sketches = view_sketches(transactions).repartition("batch_date")
-    warehouse.replace_batches("view_sketches", sketches.select(
+    warehouse.append("view_sketches", sketches.select(
         "access_day", "sessions_sketch", "visitors_sketch", "page_views", "batch_date"),
         VIEW_SKETCH_SCHEMA, "batch_date")
     return view_stats_from_sketches(warehouse.table("view_sketches"))
@@ -212,6 +212,22 @@ def session_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
 
 
+def device_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and purchasing accounts per device class over the warehouse history."""
+    return activity.accounts_by(warehouse_transactions(raw_transactions(spark, tables_dir)), ["device"])
+
+
+def crawler_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the events and sessions that each crawler test flags, and their share of all events."""
+    share = activity.crawler_share(warehouse_transactions(raw_transactions(spark, tables_dir)))
+    return share.withColumnRenamed("access_day", "stamp").orderBy(F.asc_nulls_first("stamp"))
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the accounts first active in a month, how many come back in each later month."""
+    return activity.cohort_retention(warehouse_transactions(raw_transactions(spark, tables_dir)))
+
+
 def repeat_purchasers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchasing and repeat-purchasing accounts per country over the warehouse history."""
     return activity.repeat_purchasers(warehouse_transactions(raw_transactions(spark, tables_dir)),
@@ -263,9 +279,10 @@ def price_repair_audit(raw_transactions_df: DataFrame, catalogue: DataFrame) ->
         cleaning.null_empty_details(raw_transactions_df))))
     checked = contracts.enforce_contract(flat, TRANSACTION_CONTRACT)
     repaired = cleaning.repair_prices(checked.withColumn("parsed_original", F.col("original_price")))
-    changed = repaired.where(F.col("product_id").isNotNull()
-                             & ~F.col("original_price").eqNullSafe(F.col("parsed_original")))
-    per_price = changed.groupBy("product_id", "parsed_original", "original_price").agg(F.count(F.lit(1)).alias("n"))
+    per_price = repaired.groupBy("product_id", "parsed_original", "original_price").agg(F.count(F.lit(1)).alias("n"))
+    changed = F.col("product_id").isNotNull() & ~F.col("original_price").eqNullSafe(F.col("parsed_original"))
+    # Tied to the count, the test stays above the aggregation, and documents are parsed once (see product_stats).
+    per_price = per_price.where(F.when(F.col("n") > 0, changed))
     listed = catalogue.select("product_id", prices.money_to_double(F.col("original_price")).alias("catalogue_original"))
     joined = per_price.join(listed, on="product_id", how="left")
     agrees = F.col("original_price") == F.col("catalogue_original")
@@ -320,24 +337,6 @@ def traffic_metrics_job(spark: SparkSession, tables_dir: str, keys: tuple[str, .
 
 _WINDOW_START, _WINDOW_END = (t.isoformat(sep=" ") for t in timeutil.extraction_window(DEFAULT_AS_OF))
 
-CONVERSION_STATS_SQL = rs.conversion(rs.WAREHOUSE_TRANSACTIONS, rs.WAREHOUSE_USERS)
-
-CONVERSION_STATS_FOR_WINDOW_SQL = rs.conversion(
-    f"SELECT * FROM ({rs.CLEAN_TRANSACTIONS}) WHERE {rs.window('last_updated', _WINDOW_START, _WINDOW_END)}",
-    rs.CLEAN_USERS,
-)
-
-LATEST_WAREHOUSE_USERS_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_updated DESC NULLS LAST, _id DESC) AS rn
-    FROM (SELECT _id, user_id, email, {rs.GENDER} AS gender, age, {rs.COUNTRY} AS country, credit_card,
-                 membership, register_date, last_updated FROM user_docs)
-    WHERE {rs.USER_ACCEPTED}
-) WHERE rn = 1
-"""
-
-CONVERSION_STATS_LATEST_USER_SQL = rs.conversion(rs.WAREHOUSE_TRANSACTIONS, LATEST_WAREHOUSE_USERS_SQL)
-
 PRODUCT_STATS_SQL = f"""
 SELECT *, '{timeutil.month_stamp(DEFAULT_AS_OF)}' AS stamp
 FROM ({rs.traffic(f"SELECT * FROM ({rs.WAREHOUSE_TRANSACTIONS}) WHERE main IS NOT NULL", PRODUCT_KEYS)})
@@ -356,17 +355,6 @@ FROM ({rs.traffic(f"SELECT * FROM ({rs.WAREHOUSE_TRANSACTIONS}) WHERE NOT {rs.to
 ORDER BY stamp NULLS FIRST
 """
 
-USER_ACTIVITY_SQL = f"""
-SELECT user_id, CAST(count(DISTINCT user_id) AS BIGINT) AS access_cnts,
-       CAST(max(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS is_purchase
-FROM ({rs.CLEAN_TRANSACTIONS}) GROUP BY user_id
-"""
-
-JOIN_USER_COUNTRY_SQL = f"""
-SELECT a.user_id, u.country, a.access_cnts, a.is_purchase
-FROM ({USER_ACTIVITY_SQL}) a LEFT JOIN ({rs.CLEAN_USERS}) u ON a.user_id = u.user_id
-"""
-
 ACTION_FUNNEL_SQL = f"""
 WITH per_account AS (
     SELECT access_day, user_id,

@@ -100,13 +100,9 @@ def publish_zone(df: DataFrame, root: str, source: str, batch_date: str,
                  partition_column: str = "batch_date") -> str:
     """Publish a batch to <root>/<source>/<partition_column>=<batch_date> as Parquet.
 
-    Dynamic partition overwrite replaces only the partitions being written, so
-    a rerun of one batch leaves every other batch in place.
+    Only the batch's own partition is overwritten, also by a rerun without rows;
+    every other batch stays in place.
     """
     path = f"{root.rstrip('/')}/{source}"
-    (as_stored_text(df).withColumn(partition_column, F.lit(batch_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path))
+    as_stored_text(df).write.mode("overwrite").parquet(f"{path}/{partition_column}={batch_date}")
     return path

@@ -71,20 +71,25 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)}").collect()
         return next(r[1] for r in rows if r[0] == "Location")
 
-    def replace_batches(self, table: str, df: DataFrame, schema: StructType, partition_by: str) -> Observation:
-        """Create if absent, then replace exactly the partitions present in ``df``.
-
-        The batch is written to the table's location with a per-write dynamic
-        partition overwrite, so only the partitions it holds are replaced and no
-        session setting changes; the catalog then picks up the partitions.
-        Rerunning a batch therefore leaves the table as it was, and other batches
-        are untouched.
+    def replace_batches(self, table: str, df: DataFrame, schema: StructType, partition_by: str,
+                        batches: list[str]) -> Observation:
+        """Create if absent, then replace exactly the partitions ``batches`` with the rows of ``df``.
+
+        ``df`` holds no other partitions. It is written to the table's location with a
+        per-write dynamic partition overwrite, so no session setting changes; a batch
+        that has rows in the table but none in ``df`` is then overwritten with nothing.
+        Rerunning a batch therefore leaves no old row, and other batches are untouched.
         """
         self.ensure_table(table, schema, partition_by)
-        observed = Observation(f"replace_{table}")
-        batch = self._by_name(table, df).observe(observed, F.count(F.lit(1)).alias("rows"))
+        observed, location = Observation(f"replace_{table}"), self.location_of(table)
+        batch = self._by_name(table, df).observe(
+            observed, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("batches"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by).parquet(self.location_of(table)))
+            .partitionBy(partition_by).parquet(location))
+        stored = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()}
+        nothing = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition_by]))
+        for name in sorted(stored & set(batches) - set(observed.get["batches"])):
+            nothing.write.mode("overwrite").parquet(f"{location}/{partition_by}={name}")
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return observed

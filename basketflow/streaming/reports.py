@@ -3,10 +3,10 @@
 Exact distinct counts are not supported on streaming aggregations, so the
 daily report deduplicates (day, session) and (day, visitor) pairs in the state
 store and counts the survivors: the state is keyed by pair and spread over all
-shuffle partitions, never gathered per day. The conversion report keeps one
-state row per account (ever purchased or not) and joins it to the user table
-in each micro-batch. Both write a complete, small result per micro-batch, so
-a replay after a restart rewrites the same rows.
+shuffle partitions, never gathered per day. The conversion report lets each
+account through once when first seen and once when it first purchases, and keeps
+totals per country. Both write a complete, small result per micro-batch, so a
+replay after a restart rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -64,18 +64,39 @@ def start_view_stats(events: DataFrame, report_path: str, checkpoint: str, avail
     return writer.start()
 
 
-def account_state(events: DataFrame) -> DataFrame:
-    """Streaming per-account activity: access_cnts and is_purchase, as user_activity."""
-    return activity.user_activity(events)
+def country_totals(events: DataFrame, copies: DataFrame) -> DataFrame:
+    """Streaming counts of active and purchasing accounts per country: one row per (country, kind).
+
+    ``copies`` has one row per (user_id, country) with the number of user rows. Each
+    account is let through once per kind, so only the deduplication state grows with
+    the accounts; what a micro-batch puts out does not.
+    """
+    active = events.select("user_id", F.lit("active").alias("kind"))
+    purchasing = events.where(F.col("action") == "purchase").select("user_id", F.lit("purchase").alias("kind"))
+    accounts = active.unionByName(purchasing).dropDuplicates(["user_id", "kind"])
+    return (accounts.join(copies, "user_id", "left").groupBy("country", "kind")
+            .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("accounts")))
+
+
+def conversion_from_totals(totals: DataFrame) -> DataFrame:
+    """The conversion report from (country, kind, accounts) rows."""
+    def total(kind):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("accounts"))), F.lit(0)).cast("long")
+
+    return totals.groupBy("country").agg(total("active").alias("total_access_cnts"), total("purchase").alias("total_purchase"))
 
 
 def start_conversion_stats(events: DataFrame, users: DataFrame, report_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the streaming conversion report against a static user table."""
+    """Start the streaming conversion report against a static user table, which is counted once, at the start."""
+    counted = f"{new_run_dir(users.sparkSession, 'user-copies')}"
+    users.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("copies")).write.parquet(counted)
+    copies = users.sparkSession.read.parquet(counted)
+
     def write(batch: DataFrame, _batch_id: int) -> None:
-        activity.conversion_by_country(batch, users).write.mode("overwrite").parquet(report_path)
+        conversion_from_totals(batch).write.mode("overwrite").parquet(report_path)
 
-    writer = (account_state(events).writeStream.outputMode("complete").foreachBatch(write)
+    writer = (country_totals(events, copies).writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

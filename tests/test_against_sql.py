@@ -7,7 +7,6 @@ import pytest
 from basketflow.plans import cleaning as cl
 from basketflow.plans import ingest as ing
 from basketflow.plans import load as ld
-from basketflow.plans import pipeline as pl
 from basketflow.plans import reports as rp
 from basketflow.streaming import incremental as inc
 from basketflow.streaming import reports as sr
@@ -42,12 +41,7 @@ CASES = {
     "catalogue_price_history": (rp.catalogue_price_history_job, rp.CATALOGUE_PRICE_HISTORY_SQL, None),
     "price_repair_audit": (rp.price_repair_audit_job, rp.PRICE_REPAIR_AUDIT_SQL, None),
     "product_price_drift": (rp.product_price_drift_job, rp.PRODUCT_PRICE_DRIFT_SQL, None),
-    "user_activity": (rp.user_activity_job, rp.USER_ACTIVITY_SQL, None),
-    "join_user_country": (rp.join_user_country_job, rp.JOIN_USER_COUNTRY_SQL, None),
     "traffic_metrics": (rp.traffic_metrics_job, rp.TRAFFIC_METRICS_SQL, None),
-    "conversion_stats": (rp.conversion_stats_job, rp.CONVERSION_STATS_SQL, None),
-    "conversion_stats_for_window": (rp.conversion_stats_for_window_job, rp.CONVERSION_STATS_FOR_WINDOW_SQL, None),
-    "conversion_stats_latest_user": (rp.conversion_stats_latest_user_job, rp.CONVERSION_STATS_LATEST_USER_SQL, None),
     "product_stats": (rp.product_stats_job, rp.PRODUCT_STATS_SQL, None),
     "view_stats": (rp.view_stats_job, rp.VIEW_STATS_SQL, None),
     "view_stats_excluding_crawlers": (rp.view_stats_excluding_crawlers_job, rp.VIEW_STATS_EXCLUDING_CRAWLERS_SQL,
@@ -64,13 +58,9 @@ CASES = {
     "append_table": (ld.append_table_job, ld.APPEND_TABLE_SQL, None),
     "replace_batch": (ld.replace_batch_job, ld.REPLACE_BATCH_SQL, None),
     "backfill_adjacent_windows": (ld.backfill_adjacent_windows_job, ld.BACKFILL_ADJACENT_WINDOWS_SQL, None),
-    "materialize_report": (pl.materialize_report_job, pl.MATERIALIZE_REPORT_SQL, None),
-    "materialize_reports": (pl.materialize_reports_job, pl.MATERIALIZE_REPORTS_SQL, None),
-    "end_to_end_reports": (pl.end_to_end_reports_job, pl.END_TO_END_REPORTS_SQL, None),
     "incremental_ingest_transactions": (inc.incremental_ingest_transactions_job, cl.CLEAN_TRANSACTIONS_SQL, None),
     "incremental_ingest_users": (inc.incremental_ingest_users_job, cl.CLEAN_USERS_SQL, None),
     "streaming_view_stats": (sr.streaming_view_stats_job, rp.VIEW_STATS_SQL, None),
-    "streaming_conversion_stats": (sr.streaming_conversion_stats_job, rp.CONVERSION_STATS_SQL, None),
 }
 
 

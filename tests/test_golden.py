@@ -57,3 +57,43 @@ def test_view_stats_null_day_first(spark):
     extra = spark.createDataFrame([("z", None, None, None, "view", None, None, None)], events.schema)
     got = [tuple(r) for r in rp.view_stats(events.unionByName(extra)).collect()]
     assert got[0] == (None, 0, 0, 1, None)
+
+
+def test_user_activity_and_country(spark):
+    from basketflow.operators import activity
+    events, users = _frames(spark)
+    active = activity.user_activity(events)
+    assert {tuple(r) for r in active.select("user_id", "access_cnts", "is_purchase").collect()} == {
+        ("a", 1, 1), ("b", 1, 0), ("c", 1, 1), ("x", 1, 0)}
+    joined = activity.join_user_country(active, users).select("user_id", "country", "access_cnts", "is_purchase")
+    assert sorted(map(tuple, joined.collect()), key=str) == [
+        ("a", "China", 1, 1), ("b", "China", 1, 0), ("c", "Vietnam", 1, 1), ("c", "Vietnam", 1, 1), ("x", None, 1, 0)]
+
+
+#: Made-up events: account, session, day, action, device, agent.
+VISITS = [
+    ("a", "s1", "2024-01-31", "view", "mobile", "Mozilla/5.0"), ("a", "s1", "2024-01-31", "purchase", "mobile", "Mozilla/5.0"),
+    ("a", "s2", "2024-03-01", "view", "desktop", "GOOGLEBOT/2.1"), ("b", "s3", "2024-01-31", "Purchase", "mobile", "bot"),
+    ("b", "s3", "2024-01-31", "view", "mobile", None), ("c", "s4", "2024-02-30", "view", None, "x bot x"), ("c", "s4", "2024-03-01", "purchase", None, "ok"),
+]
+
+
+def _visits(spark):
+    return spark.createDataFrame(VISITS, "user_id string, short_term string, access_day string, action string, device string, user_agent string")
+
+
+def test_accounts_by_device(spark):
+    from basketflow.operators import activity
+    assert {tuple(r) for r in activity.accounts_by(_visits(spark), ["device"]).collect()} == {("mobile", 2, 1), ("desktop", 1, 0), (None, 1, 1)}
+
+
+def test_crawler_share(spark):
+    from basketflow.operators import activity
+    got = {r["access_day"]: tuple(r)[1:] for r in activity.crawler_share(_visits(spark)).collect()}
+    assert got == {"2024-01-31": (4, 2, 1, 1, 0.25, 1, 1, 0.25), "2024-03-01": (2, 2, 0, 0, 0.0, 1, 1, 0.5), "2024-02-30": (1, 1, 0, 0, 0.0, 1, 1, 1.0)}
+
+
+def test_cohort_retention(spark):
+    from basketflow.operators import activity
+    assert {tuple(r) for r in activity.cohort_retention(_visits(spark)).collect()} == {
+        ("2024-01", 0, 2, 2, 1.0), ("2024-01", 2, 1, 2, 0.5), ("2024-03", 0, 1, 1, 1.0)}
