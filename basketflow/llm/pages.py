@@ -25,6 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.tables import sample_by_hash
 from basketflow.llm.words import of_each
 
 LABEL = "data-main"
@@ -177,9 +178,9 @@ def train(pages: list[str], rounds: int = 200, rate: float = 0.1, decay: float =
 def extract_text(pages: DataFrame, labelled: DataFrame, sample: int = 600) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
-    The model is trained on at most ``sample`` rows of ``labelled`` (html). Returns
+    The model is trained on about ``sample`` rows of ``labelled`` (html). Returns
     page_id, url, text and n_chars.
     """
-    model = train([row["html"] for row in labelled.where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample).collect()])
+    model = train([row["html"] for row in sample_by_hash(labelled.where("html IS NOT NULL"), "html", sample).collect()])
     text = of_each(F.col("html"), lambda html: (model.extract(html.decode("utf-8", "replace")),), "text string")
     return pages.select("page_id", "url", text["text"].alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -86,7 +86,7 @@ def close_pairs(bucket: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np
     padded = np.zeros(blocks * 64, np.uint64)
     padded[:n] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").reshape(blocks, 64, 64)
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64).reshape(64, blocks)
+    planes = np.packbits(np.ascontiguousarray(bits.transpose(2, 0, 1)), axis=2, bitorder="little").view(np.uint64).reshape(64, blocks)
 
     left, right = [], []
     query, block = np.arange(n), np.arange(n) // 64

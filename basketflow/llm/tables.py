@@ -24,6 +24,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_hash(df: DataFrame, key: str, about: int) -> DataFrame:
+    """About ``about`` rows of ``df``, all if it has fewer: those whose ``key`` has a small hash."""
+    share = about / max(df.count(), 1)
+    return df.where(F.pmod(F.xxhash64(key), F.lit(2**30)) < min(share, 1.0) * 2**30)
+
+
 def row_key(df: DataFrame) -> Column:
     """A 128-bit hash over all columns of ``df``: equal only for rows that are equal throughout."""
     columns = [F.col(f"`{c}`") for c in df.columns]

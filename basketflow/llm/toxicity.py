@@ -6,8 +6,8 @@ all its sentences are. Training sees labels of whole documents alone and finds o
 which sentences, and so which words, explain them. The sentence probabilities then
 show where the offending sentences stand.
 
-The model is fitted on at most ``sample`` labelled documents, those with the
-smallest hash of their id; every document is scored whole. A text without
+The model is fitted on about ``sample`` labelled documents, chosen by a hash of
+their id; every document is scored whole. A text without
 sentences, or null, scores 0.
 """
 
@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm.tables import read_table
+from basketflow.llm.tables import read_table, sample_by_hash
 from basketflow.llm.words import PLAIN, of_each, utf8
 
 SAMPLE = 4000
@@ -44,18 +44,17 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 120, strict: float =
     Words start without weight, and get one only if it raises the likelihood by
     ``strict`` times what chance would do for a word as frequent.
     """
-    split = [sentences(t) for t in texts]
-    common = Counter(w for doc in split for w in set().union(*doc))
+    common = Counter(w for text in texts for w in set().union(*sentences(text)))
     number = {w: i for i, w in enumerate(sorted(w for w, n in common.items() if n >= 3))}
     sentence, word, doc_of = array("q"), array("q"), array("q")
-    for i, doc in enumerate(split):
-        for s in doc:
+    for i, text in enumerate(texts):
+        for s in sentences(text):
             known = [number[w] for w in s if w in number]
             word.extend(known)
             sentence.extend([len(doc_of)] * len(known))
             doc_of.append(i)
     sentence, word, doc_of = (np.array(a, np.int64) for a in (sentence, word, doc_of))
-    n, many = len(split), max(toxic.sum(), 1)
+    n, many = len(texts), max(toxic.sum(), 1)
 
     weights, base = np.zeros(len(number)), -5.0
     for step in range(steps if len(doc_of) else 0):
@@ -83,11 +82,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     Returns doc_id, score (0 to 1), predicted (1 from ``threshold``) and offending,
     the places of sentences that are toxic by themselves (from 0).
     """
-    rows = (
-        labelled.where(F.col("toxic").isNotNull() & (F.octet_length("text") <= LONGEST))
-        .select(utf8("text").alias("text"), "toxic", F.xxhash64("doc_id").alias("at"), "doc_id")
-        .orderBy("at", "doc_id", "text").limit(sample).select("text", "toxic").collect()
-    )
+    usable = labelled.where(F.col("toxic").isNotNull() & (F.octet_length("text") <= LONGEST))
+    rows = sample_by_hash(usable, "doc_id", sample).select(utf8("text").alias("text"), "toxic").collect()
     weights, base = fit([bytes(r["text"]) for r in rows], np.array([r["toxic"] == 1 for r in rows], bool))
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -66,3 +66,14 @@ def test_components_of_chain_and_star(spark):
     assert len(roots) == len(rows) == 101
     assert len({roots[i] for i in range(61)}) == 1 and len({roots[i] for i in range(1000, 1040)}) == 1
     assert roots[0] != roots[1000]
+
+
+def test_many_near_copies_form_one_group(spark):
+    # Made-up text with one word changed in each of 3,000 copies.
+    words = [f"w{i * i % 997}" for i in range(400)]
+    rows = [(i, " ".join([*words[: i % 400], f"new{i}", *words[i % 400 + 1 :]])) for i in range(3000)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).toPandas()
+    prints = found["fingerprint"].map(lambda p: int(p, 16)).to_numpy(np.uint64)
+    a, b = simhash.close_pairs(np.zeros(len(prints), int), prints, 2)
+    group = found["component_id"].to_numpy()
+    assert (group[a] == group[b]).all() and len(set(group)) < 0.5 * len(set(prints))
