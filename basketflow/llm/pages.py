@@ -181,6 +181,6 @@ def extract_text(pages: DataFrame, labelled: DataFrame, sample: int = 600) -> Da
     The model is trained on about ``sample`` rows of ``labelled`` (html). Returns
     page_id, url, text and n_chars.
     """
-    model = train([row["html"] for row in sample_by_hash(labelled.where("html IS NOT NULL"), "html", sample).collect()])
+    model = train(sorted(row["html"] for row in sample_by_hash(labelled.where("html IS NOT NULL"), "html", sample).collect()))
     text = of_each(F.col("html"), lambda html: (model.extract(html.decode("utf-8", "replace")),), "text string")
     return pages.select("page_id", "url", text["text"].alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     the places of sentences that are toxic by themselves (from 0).
     """
     usable = labelled.where(F.col("toxic").isNotNull() & (F.octet_length("text") <= LONGEST))
-    rows = sample_by_hash(usable, "doc_id", sample).select(utf8("text").alias("text"), "toxic").collect()
+    # In a fixed order, so that reruns agree to the last digit.
+    rows = sorted(sample_by_hash(usable, "doc_id", sample).select(utf8("text").alias("text"), "toxic").collect())
     weights, base = fit([bytes(r["text"]) for r in rows], np.array([r["toxic"] == 1 for r in rows], bool))
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
