@@ -276,3 +276,18 @@ def source_attribution(transactions: DataFrame, keys: list[str]) -> DataFrame:
              F.count(F.when(purchase, F.lit(1))).alias("purchases"))
         .withColumn("purchases_per_session", F.try_divide(F.col("purchases"), F.col("sessions")).cast("double"))
     )
+
+
+def sales_stats(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key combination: purchases, distinct buyers, units sold and revenue.
+
+    Only the exact action 'purchase' counts. Revenue is special_price * quantity where
+    both are known; units and revenue are 0 where nothing is. Buyers use Spark's
+    two-phase distinct aggregation, so a best-selling product is spread out.
+    """
+    return transactions.where(F.col("action") == "purchase").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum(F.col("special_price") * F.col("quantity")), F.lit(0.0)).alias("revenue"),
+    )

@@ -8,7 +8,7 @@ NULL ranks below any value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,21 @@ def current_list(configs: DataFrame, name: str, list_column: str = "sources",
         .agg(F.max(F.struct(*[F.col(c) for c in order], F.col(list_column))).alias("_latest"))
     )
     return latest.select(F.posexplode(F.col(f"_latest.{list_column}")).alias("position", element))
+
+
+def profile_periods(users: DataFrame) -> DataFrame:
+    """Each account's country and membership as dated periods without gaps or overlaps.
+
+    ``users`` has _id, user_id, country, membership and last_updated. Of rows with one
+    account and time the one with the greatest _id counts, then country, then
+    membership. A period starts where either value changes, so a value that returns
+    starts a new one; ``valid_to`` is NULL for the last. Repeated rows are reduced
+    before the window, which then holds one row per account and time.
+    """
+    pick = F.max(F.struct("_id", "country", "membership")).alias("row")
+    versions = users.groupBy("user_id", "last_updated").agg(pick).select(
+        "user_id", F.struct("row.country", "row.membership").alias("profile"), F.col("last_updated").alias("valid_from"))
+    line = Window.partitionBy("user_id").orderBy("valid_from")
+    starts = versions.withColumn("before", F.lag("profile").over(line)).where(~F.col("profile").eqNullSafe(F.col("before")))
+    return starts.select("user_id", "profile.country", "profile.membership", "valid_from",
+                         F.lead("valid_from").over(line).alias("valid_to"))

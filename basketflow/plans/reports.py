@@ -228,6 +228,21 @@ def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.cohort_retention(warehouse_transactions(raw_transactions(spark, tables_dir)))
 
 
+def sales_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per product hierarchy node; a document delivered twice counts once.
+
+    Purchases are picked before copies are removed, so only they are shuffled whole.
+    """
+    purchases = raw_transactions(spark, tables_dir).where(F.col("action") == "purchase").dropDuplicates(["_id"])
+    events = warehouse_transactions(purchases).withColumnRenamed("access_day", "stamp")
+    return activity.sales_stats(events, ["stamp", *PRODUCT_KEYS])
+
+
+def user_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of country and membership per account, to match events with the profile of their time."""
+    return latest.profile_periods(warehouse_users(raw_users(spark, tables_dir), keep=("_id",)))
+
+
 def repeat_purchasers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchasing and repeat-purchasing accounts per country over the warehouse history."""
     return activity.repeat_purchasers(warehouse_transactions(raw_transactions(spark, tables_dir)),

@@ -97,3 +97,32 @@ def test_cohort_retention(spark):
     from basketflow.operators import activity
     assert {tuple(r) for r in activity.cohort_retention(_visits(spark)).collect()} == {
         ("2024-01", 0, 2, 2, 1.0), ("2024-01", 2, 1, 2, 0.5), ("2024-03", 0, 1, 1, 1.0)}
+
+
+def test_sales_stats(spark):
+    from basketflow.operators import activity
+    # Made-up events: day, main, account, action, special price, quantity.
+    events = spark.createDataFrame([
+        ("d1", "skin", "a", "purchase", 2.5, 2), ("d1", "skin", "a", "purchase", None, 3), ("d1", "skin", "b", "purchase", 4.0, None),
+        ("d1", "skin", "c", "Purchase", 9.0, 9), ("d1", "skin", "c", "view", 9.0, 9), ("d1", None, "a", "purchase", None, None),
+    ], "access_day string, main string, user_id string, action string, special_price double, quantity long")
+    got = activity.sales_stats(events, ["access_day", "main"])
+    assert {tuple(r) for r in got.collect()} == {("d1", "skin", 3, 2, 5, 5.0), ("d1", None, 1, 1, 0, 0.0)}
+    assert activity.sales_stats(events.where("false"), ["access_day", "main"]).count() == 0
+
+
+def test_sales_count_a_document_once(spark, sf0001):
+    bought = rp.sales_stats_job(spark, sf0001)
+    raw = rp.raw_transactions(spark, sf0001).where("action = 'purchase'")
+    once = rp.warehouse_transactions(raw.dropDuplicates()).count()
+    assert bought.groupBy().sum("purchases").first()[0] == once < rp.warehouse_transactions(raw).count()
+
+
+def test_profile_periods(spark):
+    from basketflow.operators import latest
+    # Made-up profiles: document, account, country, member, time. The value "x" returns on day 4.
+    rows = [("1", "a", "x", True, 1), ("1", "a", "x", True, 1), ("1", "a", "x", True, 2), ("1", "a", "y", True, 3), ("1", "a", "x", True, 4),
+            ("1", "a", "x", False, 5), ("2", "b", "x", False, 1), ("3", "b", "w", False, 1), ("3", "b", "w", True, 1)]
+    users = spark.createDataFrame(rows, "_id string, user_id string, country string, membership boolean, last_updated int")
+    assert sorted(map(tuple, latest.profile_periods(users).collect())) == [
+        ("a", "x", False, 5, None), ("a", "x", True, 1, 3), ("a", "x", True, 4, 5), ("a", "y", True, 3, 4), ("b", "w", True, 1, None)]
