@@ -3,10 +3,10 @@
 A leak is a stretch of 13 words (or a whole shorter item) of which at least 80%
 stand in a document at the same places: single words may have been replaced.
 Such stretches are found by spaced seeds. A seed mask picks some words of a short
-window and ignores the others; the two masks used here are such that any 13 words
-with two replaced still agree in one of them. Hashes of masked windows of the
-documents are looked up in those of the benchmark, and every hit is verified word
-by word along the whole item.
+window and ignores the others; the masks used for an item are such that whatever
+words may be replaced, the rest still agrees in one of them. Hashes of masked windows
+of the documents are looked up in those of the benchmark, and every hit is verified
+word by word along the whole item.
 
 The benchmark is indexed in blocks of bounded size, each sent to all tasks in turn;
 documents are never shuffled. Case and punctuation don't matter. Null texts have no
@@ -28,6 +28,8 @@ from basketflow.llm.words import of_each, plain_words, utf8
 
 #: 1: the word counts, 0: any word may stand there.
 MASKS = ("11101011", "110100111")
+#: Further masks for items of 9 to 12 words, where two replaced words leave less room.
+TIGHT = ("110111", "1110011")
 STRETCH, AGREE, LEAST = 13, 0.8, 5
 #: Words of the benchmark in one block, about 50 MB of index.
 BLOCK_WORDS = 1_000_000
@@ -35,6 +37,15 @@ BLOCK_WORDS = 1_000_000
 FACTORS = [xxhash.xxh64_intdigest(str(i)) | 1 for i in range(16)]
 
 
+def masks_for(n: int) -> tuple[str, ...]:
+    """The masks for an item of ``n`` words; up to 8 words, each ignores one word of the item."""
+    if n < LEAST:
+        return ()
+    if n < max(map(len, MASKS)):
+        return tuple("1" * i + "0" + "1" * (n - 1 - i) for i in range(n))
+    return MASKS if n >= STRETCH else MASKS + TIGHT
+
+
 def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     """A hash of the words that ``mask`` picks, from every place."""
     n = max(0, len(words) - len(mask) + 1)
@@ -60,17 +71,17 @@ class SeedIndex:
         self.ends = np.cumsum([len(words) for words in texts])
         self.words = np.array([self.numbers[w] for words in texts for w in words], np.uint64)
         self.seeds = []
-        bounds = list(pairwise([0, *self.ends.tolist()]))
-        longest = max(map(len, MASKS))
-        for mask in [*MASKS, *("1" * n for n in range(LEAST, longest))]:
-            fits = [(a, b) for a, b in bounds if (b - a == len(mask) if mask not in MASKS else b - a >= longest)]
-            if fits:
-                places = np.concatenate([np.arange(a, b - len(mask) + 1) for a, b in fits])
-                hashes = np.concatenate([_masked(self.words[a:b], mask) for a, b in fits])
-                order = np.argsort(hashes, kind="stable")
-                known = np.zeros(1 << 20, bool)
-                known[hashes >> np.uint64(44)] = True
-                self.seeds.append((mask, hashes[order], places[order], known))
+        fits: dict[str, list[tuple[int, int]]] = {}
+        for a, b in pairwise([0, *self.ends.tolist()]):
+            for mask in masks_for(b - a):
+                fits.setdefault(mask, []).append((a, b))
+        for mask, bounds in fits.items():
+            places = np.concatenate([np.arange(a, b - len(mask) + 1) for a, b in bounds])
+            hashes = np.concatenate([_masked(self.words[a:b], mask) for a, b in bounds])
+            order = np.argsort(hashes, kind="stable")
+            known = np.zeros(1 << 20, bool)
+            known[hashes >> np.uint64(44)] = True
+            self.seeds.append((mask, hashes[order], places[order], known))
 
     def leaks(self, text: bytes) -> list[tuple[int, int, int]]:
         """(item, first word in the text, words that agree) of each item's best stretch."""

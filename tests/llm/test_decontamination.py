@@ -12,6 +12,16 @@ def test_two_replaced_words_of_13_leave_a_seed():
                    for mask in dc.MASKS for at in range(dc.STRETCH - len(mask) + 1))
 
 
+@pytest.mark.parametrize("n", range(dc.LEAST, dc.STRETCH + 1))
+def test_every_allowed_replacement_is_found(n):
+    words = [f"term{i}" for i in range(n)]
+    index = dc.SeedIndex([" ".join(words).encode()])
+    allowed = n // 5
+    for gone in combinations(range(n), allowed):
+        text = " ".join(["before", *("new" if i in gone else w for i, w in enumerate(words)), "after"])
+        assert index.leaks(text.encode()) == [(0, 1, n - allowed)], gone
+
+
 @pytest.fixture()
 def benchmark(spark):
     rng = random.Random(1)
