@@ -6,6 +6,9 @@ all its sentences are. Training sees labels of whole documents alone and finds o
 which sentences, and so which words, explain them. The sentence probabilities then
 show where the offending sentences stand.
 
+No sentence is quite free of suspicion, and over thousands of ordinary ones that would
+add up. So a long document is judged by passages, and its most toxic passage counts.
+
 The model is fitted on about ``sample`` labelled documents, chosen by a hash of
 their id; every document is scored whole. A text without
 sentences, or null, scores 0.
@@ -26,6 +29,8 @@ from basketflow.llm.words import PLAIN, of_each, utf8
 SAMPLE = 4000
 #: Labelled documents with more bytes than this are not used for training.
 LONGEST = 100_000
+#: Sentences in a passage, about as many as an ordinary document has.
+PASSAGE = 30
 #: Steps that fit the base weight alone.
 WARM_UP = 30
 #: As PLAIN, with the ends of sentences as line ends.
@@ -76,6 +81,12 @@ def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 15)))
 
 
+def combined(p: np.ndarray) -> float:
+    """How likely the worst passage holds a toxic sentence, from the probability of each sentence."""
+    clean, size = np.append(0, np.cumsum(np.log1p(-p))), min(len(p), PASSAGE)
+    return float(-np.expm1((clean[size:] - clean[: len(clean) - size]).min()))
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = SAMPLE) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) with a model learnt from ``labelled`` (doc_id, text, toxic).
 
@@ -91,7 +102,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     def score(text: bytes) -> tuple[float, list[int]]:
         known = sent.value
         p = _probability(np.array([base + sum(known.get(w, 0.0) for w in s) for s in sentences(text)]))
-        return float(-np.expm1(np.log1p(-p).sum())), np.flatnonzero(p >= threshold).tolist()
+        return combined(p), np.flatnonzero(p >= threshold).tolist()
 
     scored = docs.select("doc_id", of_each(F.col("text"), score, "score double, offending array<int>").alias("s"))
     return scored.select("doc_id", "s.score", (F.col("s.score") >= threshold).cast("int").alias("predicted"), "s.offending")

@@ -21,3 +21,19 @@ def test_held_out_documents_and_sentences(spark, odd_docs, no_docs):
     assert odd.count() == odd_docs.count() and odd.where("score BETWEEN 0 AND 1").count() == odd_docs.count()
     assert toxicity.score_toxicity(odd_docs, docs.where("false")).count() == odd_docs.count()
     assert toxicity.score_toxicity(no_docs, docs).count() == 0
+
+
+def test_length_alone_is_not_toxic(spark):
+    # Made-up sentences; a document is toxic if it has the bad word, but for a few whose label nothing explains.
+    rng = random.Random(6)
+
+    def plain(n):
+        return [" ".join(f"common{rng.randrange(40)}" for _ in range(8)) for _ in range(n)]
+
+    rows = [(i, ". ".join(plain(6) + ["what a vilethingy"] * (i % 5 == 0)), int(i % 5 == 0 or i % 50 == 1)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    long = [plain(n) for n in (1_000, 10_000, 100_000)]
+    texts = [". ".join(s) for s in long] + [". ".join([*s[:700], "what a vilethingy", *s[700:]]) for s in long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = sorted(toxicity.score_toxicity(docs, labelled).collect())
+    assert [(r["predicted"], r["offending"]) for r in scored] == [(0, [])] * 3 + [(1, [700])] * 3
