@@ -1,3 +1,5 @@
+import re
+
 from basketflow.llm import licenses
 
 
@@ -14,6 +16,16 @@ def test_every_template_accepts_its_own_wording():
         assert template.match(words) == len(words), label
 
 
+def test_later_wording_counts():
+    # Made-up notices: each license in full, with a restriction put in, and its opening alone.
+    for label, opening in (("mit", "permission is"), ("isc", "permission to"), ("bsd", "redistribution")):
+        markup = next(m for _, m in licenses.TEMPLATES if m.startswith(opening))
+        whole = re.sub(r"\[[^]]*\]", "", markup).replace("<2>", "its").replace("<8>", "the authors")
+        assert licenses.scan(whole.encode())[5:] == (label, 1.0)
+        for other in (whole.replace("in no event", "it shall be used for good not evil in no event"), whole[:400]):
+            assert licenses.scan(other.encode())[5:] == ("", 0.0), other
+
+
 def test_places_and_labels():
     text = "Under the MIT license, under the M.I.T. license. CC-BY-NC! Released under the MIT License; Apache License, Version 2.0"
     assert licenses.scan(text.encode()) == (23, 4, 0, 18, "apache-2,cc-by-nc,mit", "apache-2,cc-by-nc,mit", 1.0)
