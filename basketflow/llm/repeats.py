@@ -16,8 +16,9 @@ with a smaller id. Strings are judged on the texts as given.
 Each task settles equal segments among its own texts before the shuffle, so a passage
 that stands everywhere sends one row per task. Anchors with very many different
 segments are dealt out by window. Null texts count as empty and null ids as the
-largest. Every removal carries a hash of the bytes it is for, so rows that share an
-id don't mix.
+largest; a hash of the text tells rows without id apart, so their removals never pile
+up in one group. Every removal carries a hash of the bytes it is for, so rows that
+share an id don't mix.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ CHUNK, BATCH, SORTED = 1 << 20, 1 << 23, 1 << 20
 WIDE = 8000
 LAST_ID = 2**63 - 1
 ODD = [np.uint64(xxhash.xxh64_intdigest(str(i)) | 1) for i in range(5)]
-#: A segment: ``left`` and ``right`` are hashes of the bytes around the anchor, 0 if no window needs them.
-SEGMENT = np.dtype([("anchor", "u8"), ("body", "u8"), ("left", "u2"), ("right", "u2"), ("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("settled", "u1")])
-MARK = "doc long, start long, length int, body long, anchor long, wide boolean"
+#: A segment: ``text`` is a hash of the whole text if it has no id, else 0; ``left`` and ``right`` are hashes of the bytes around the anchor, 0 if no window needs them.
+SEGMENT = np.dtype([("anchor", "u8"), ("body", "u8"), ("left", "u2"), ("right", "u2"), ("doc", "i8"), ("text", "i8"), ("start", "u4"), ("windows", "u1"), ("settled", "u1")])
+MARK = "doc long, text_hash long, start long, length int, body long, anchor long, wide boolean"
 
 
 def _numbers(text: bytes) -> np.ndarray:
@@ -125,10 +126,12 @@ def _cut(parts: int) -> Callable:
                 [_pack(rows[a:b]) for a, b in zip(edges, [*edges[1:], len(rows)], strict=True)], pa.binary())})
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc, text_hash, text in zip(batch["doc"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 for at in range(0, len(text), CHUNK):
-                    held += segments(text[at : at + CHUNK + WINDOW - 1], doc, at)
+                    for found in segments(text[at : at + CHUNK + WINDOW - 1], doc, at):
+                        found["text"] = text_hash
+                        held.append(found)
                     size += min(CHUNK, len(text) - at)
                     if size >= BATCH and held:
                         yield sent()
@@ -162,7 +165,7 @@ def _meet(part: pa.Table) -> pa.Table:
     wide = _spread(rows["anchor"], rows["doc"])[0] > WIDE
     both = np.concatenate([settled, rows])
     return pa.table({
-        "doc": both["doc"], "start": both["start"].astype(np.int64), "length": both["windows"].astype(np.int32) + WINDOW - 1,
+        "doc": both["doc"], "text_hash": both["text"], "start": both["start"].astype(np.int64), "length": both["windows"].astype(np.int32) + WINDOW - 1,
         "body": both["body"].astype(np.int64),
         "anchor": pa.array(both["anchor"].view(np.int64), mask=np.arange(len(both)) < len(settled)),
         "wide": np.append(np.zeros(len(settled), bool), wide),
@@ -207,7 +210,7 @@ def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks windows that stand in a smaller document, among excerpts sorted by anchor and document."""
-    held: list[tuple[int, int, int, bytes, bool]] = []
+    held: list[tuple[int, int, int, bytes, int, bool]] = []
 
     def marked() -> pa.RecordBatch:
         text, at, group = equal_windows([row[3] for row in held])
@@ -219,26 +222,26 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (at[1:] != at[:-1] + 1))[: len(text)])
         rows = []
         for a, b in zip(run, [*run[1:], len(text)], strict=True):
-            _, doc_id, start, excerpt, new = held[text[a]]
+            _, doc_id, start, excerpt, text_hash, new = held[text[a]]
             if new:
                 low, high = int(at[a]), int(at[b - 1]) + WINDOW
-                rows.append((doc_id, start + low, high - low, body_hash(excerpt[low:high]), None, False))
+                rows.append((doc_id, text_hash, start + low, high - low, body_hash(excerpt[low:high]), None, False))
         names = [field.split()[0] for field in MARK.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
         return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
     size = 0
     for batch in batches:
-        for anchor, doc, start, excerpt in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        for anchor, doc, start, excerpt, text_hash in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if size >= SORTED:
                 yield marked()
                 # An anchor may go on: its first rows with each text still count for those to come.
                 firsts: dict[bytes, tuple] = {}
                 for row in held:
                     if row[0] == anchor:
-                        firsts.setdefault(row[3], (*row[:4], False))
+                        firsts.setdefault(row[3], (*row[:5], False))
                 held, size = list(firsts.values()), 0
-            held.append((anchor, doc, start, excerpt, True))
+            held.append((anchor, doc, start, excerpt, text_hash, True))
             size += len(excerpt)
     if held:
         yield marked()
@@ -261,15 +264,15 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of open segments, under their anchor, or window by window under its hash."""
     for batch in batches:
         rows = []
-        for doc, (text, marks) in zip(batch["doc"].to_pylist(), _marks_of(batch), strict=True):
+        for doc, text_hash, (text, marks) in zip(batch["doc"].to_pylist(), batch["text_hash"].to_pylist(), _marks_of(batch), strict=True):
             for start, end, _, anchor, wide in marks:
                 if wide:
                     windows = [(i, text[i : i + WINDOW]) for i in range(start, end - WINDOW + 1)]
-                    rows += [(body_hash(window), doc, i, window) for i, window in windows]
+                    rows += [(body_hash(window), doc, i, window, text_hash) for i, window in windows]
                 else:
-                    rows.append((anchor, doc, start, text[start:end]))
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["anchor", "doc", "start", "excerpt"])
+                    rows.append((anchor, doc, start, text[start:end], text_hash))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["anchor", "doc", "start", "excerpt", "text_hash"])
 
 
 def _removed(marks: list[tuple]) -> list[int]:
@@ -309,18 +312,20 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), utf8("text").alias("text"), F.struct(*others).alias("row"))
+    text_hash = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("text_hash")
+    rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), text_hash, utf8("text").alias("text"), F.struct(*others).alias("row"))
 
-    packed = rows.select("doc", "text").mapInArrow(_cut(parts), "part int, segments binary")
+    packed = rows.select("doc", "text_hash", "text").mapInArrow(_cut(parts), "part int, segments binary")
     marks = stored(packed.groupBy("part").applyInArrow(_meet, MARK), "repeats")
 
     def with_marks(marks: DataFrame, how: str) -> DataFrame:
         mark = F.struct("start", "length", "body", "anchor", "wide")
-        of_doc = marks.groupBy("doc").agg(F.collect_list(mark).alias("marks"))
-        return rows.join(of_doc, "doc", how)
+        # A set, as copies of a text without id have the same marks.
+        of_doc = marks.groupBy("doc", "text_hash").agg(F.collect_set(mark).alias("marks"))
+        return rows.join(of_doc, ["doc", "text_hash"], how)
 
-    excerpts = with_marks(marks.where("anchor IS NOT NULL"), "inner").select("doc", "text", "marks").mapInArrow(
-        _excerpts, "anchor long, doc long, start long, excerpt binary")
+    excerpts = with_marks(marks.where("anchor IS NOT NULL"), "inner").select("doc", "text_hash", "text", "marks").mapInArrow(
+        _excerpts, "anchor long, doc long, start long, excerpt binary, text_hash long")
     edges = excerpts.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_extend, MARK)
     final = with_marks(marks.where("anchor IS NULL").union(edges), "left").select("row", "text", "marks")
     kind = final.schema["row"].dataType.simpleString()

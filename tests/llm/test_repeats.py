@@ -1,5 +1,6 @@
 import hashlib
 
+import pyarrow as pa
 import pytest
 
 from basketflow.llm import repeats
@@ -49,3 +50,21 @@ def test_texts_are_replaced_in_place(odd_docs, no_docs):
     left = repeats.drop_repeats(odd_docs)
     assert left.columns == odd_docs.columns and left.count() == odd_docs.count()
     assert repeats.drop_repeats(no_docs).count() == 0
+
+
+def test_rows_without_id_get_their_own_marks_only(spark, monkeypatch):
+    def counting(keep_text):
+        def count(batches):
+            for batch in batches:
+                n = pa.array([len(marks or []) for marks in batch["marks"].to_pylist()], pa.int64())
+                yield pa.record_batch([batch["row"], n, n, n, pa.nulls(len(n), pa.string())], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+
+        return count
+
+    texts = [" ".join(f"word{i * j}" for j in range(1, 30)) for i in range(40)]
+    rows = [*enumerate(texts), *((None, text) for text in texts + texts[:1] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r["kept"] == "" for r in repeats.remove_repeats(docs).collect() if r["row"]["doc_id"] is None)
+    monkeypatch.setattr(repeats, "_apply", counting)
+    counts = [r["n_removed"] for r in repeats.remove_repeats(docs).collect() if r["row"]["doc_id"] is None]
+    assert 0 < min(counts) and max(counts) < max(map(len, texts))
