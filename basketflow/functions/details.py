@@ -32,14 +32,18 @@ def parse_fields(details: Column, keys: list[str] | None = None) -> Column:
     """A struct with one VARIANT per key, parsed from the details text in one pass.
 
     Only the listed keys are materialised. An absent key is SQL NULL, a JSON null
-    is a null variant, and text that is not a JSON object gives a NULL struct.
-    The text is parsed as the value of a field, because the parser ignores what
-    follows a whole document but not what follows a value.
+    is a null variant, and text that is not one JSON object gives a NULL struct.
+    The parser ignores what follows a whole document, so the text is parsed as the
+    first item of a list whose last one holds the text's own hash: text that ends
+    the list early or adds items can't bring that along.
     """
     keys = DETAIL_KEYS if keys is None else keys
     fields = ", ".join(f"`{k}`: variant" for k in keys)
-    wrapped = F.concat(F.lit('{"d":'), details, F.lit("}"))
-    return F.from_json(wrapped, f"d struct<{fields}>", {"allowSingleQuotes": "false"}).getField("d")
+    seal = F.xxhash64(details)
+    sealed = F.concat(F.lit("["), details, F.lit(',{"|seal":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(sealed, f"array<struct<{fields}, `|seal`: bigint>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)).getField("|seal") == seal)
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def _lookup(parsed: Column, key: str) -> Column:

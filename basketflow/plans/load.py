@@ -1,10 +1,11 @@
 """Load: staged batches into warehouse tables, with contract checks and rejects.
 
 A load reads the staged CSV with the stored types (timestamps as text),
-splits it by the table contract, appends (or replaces) the accepted rows under
-their batch_date and appends the rejected rows with their reasons to the
-table's rejects table. Both outputs are filters over a narrow scan of the
-staged files, written by two concurrent jobs.
+splits it by the table contract and puts the accepted rows under their batch_date
+in the table and the rejected rows, with their reasons, in its rejects table. Both
+appear at the same moment, and a load that is tried again under its name repeats
+nothing. Both outputs are filters over a narrow scan of the staged files, written
+by two concurrent jobs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from ..sources import staging
 from ..sources.documents import scan_documents
 from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
-from . import DEFAULT_AS_OF, run_concurrently
+from . import DEFAULT_AS_OF
 from . import reference_sql as rs
 from .ingest import ingest_source
 
@@ -42,30 +43,23 @@ def rejects_schema(contract: TableContract) -> StructType:
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, contract: TableContract, batch_date: str,
-               replace: bool = False) -> tuple[int, int]:
-    """Check a batch (stored types) and load it; returns (accepted, rejected) row counts."""
-    accepted, rejected = contracts.split_by_contract(batch, contract)
-    accepted = accepted.withColumn(BATCH_COLUMN, F.lit(batch_date))
-    rejected = rejected.withColumn(BATCH_COLUMN, F.lit(batch_date))
-    return _write_both(warehouse, accepted, rejected, contract, [batch_date] if replace else None)
+               replace: bool = False, name: str | None = None) -> tuple[int, int]:
+    """Check a batch (stored types) and load it; returns (accepted, rejected) row counts.
+
+    Give the load a ``name`` to make a retry safe: what was loaded under it stays as it is.
+    """
+    return load_rows(warehouse, batch.withColumn(BATCH_COLUMN, F.lit(batch_date)), contract,
+                     name or uuid.uuid4().hex, [batch_date] if replace else None)
 
 
-def _write_both(warehouse: Warehouse, accepted: DataFrame, rejected: DataFrame, contract: TableContract,
-                batches: list[str] | None) -> tuple[int, int]:
-    """Write accepted and rejected rows at the same time, replacing ``batches`` or appending."""
+def load_rows(warehouse: Warehouse, rows: DataFrame, contract: TableContract, name: str,
+              replaces: list[str] | None = None) -> tuple[int, int]:
+    """Load rows (stored types and batch_date) into the contract's table and its rejects table, as one step."""
+    accepted, rejected = contracts.split_by_contract(rows, contract)
     outputs = {contract.name: (accepted, table_schema(contract)),
                f"{contract.name}_rejects": (rejected, rejects_schema(contract))}
-    for table, (_, schema) in outputs.items():
-        warehouse.ensure_table(table, schema, BATCH_COLUMN)
-
-    def write(table: str):
-        rows, schema = outputs[table]
-        if batches is None:
-            return warehouse.append(table, rows, schema, BATCH_COLUMN)
-        return warehouse.replace_batches(table, rows, schema, BATCH_COLUMN, batches)
-
-    done = run_concurrently({table: (lambda t=table: write(t)) for table in outputs})
-    return tuple(int(done[table].get["rows"]) for table in outputs)
+    done = warehouse.load(name, outputs, BATCH_COLUMN, replaces)
+    return tuple(done[table] for table in outputs)
 
 
 def load_staged(spark: SparkSession, warehouse: Warehouse, staging_root: str, source: str, batch_date: str,
@@ -109,11 +103,9 @@ def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse, first_d
     staged_path = f"{staging_root.rstrip('/')}/transaction_daily-{uuid.uuid4().hex[:12]}"
     staging.as_stored_text(cleaned).hint("rebalance", BATCH_COLUMN).write.partitionBy(BATCH_COLUMN).parquet(staged_path)
     staged = spark.read.schema(table_schema(TRANSACTION_CONTRACT)).parquet(staged_path)
-    accepted, rejected = (rows.hint("rebalance", BATCH_COLUMN)
-                          for rows in contracts.split_by_contract(staged, TRANSACTION_CONTRACT))
     days = (end.date() - start.date()).days
     batches = [(start.date() + dt.timedelta(days=i + 1)).isoformat() for i in range(days)]
-    return _write_both(warehouse, accepted, rejected, TRANSACTION_CONTRACT, batches)
+    return load_rows(warehouse, staged.hint("rebalance", BATCH_COLUMN), TRANSACTION_CONTRACT, uuid.uuid4().hex, batches)
 
 
 # ---------------------------------------------------------------- jobs over raw exports

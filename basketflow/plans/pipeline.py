@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions import timeutil
-from ..schemas import REPORT_SCHEMAS, RUN_COLUMN
+from ..schemas import BATCH_COLUMN, REPORT_SCHEMAS, RUN_COLUMN
 from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
 from . import DEFAULT_AS_OF, run_concurrently
@@ -76,8 +76,7 @@ def end_to_end_reports(spark: SparkSession, tables_dir: str, run_dir: str, as_of
         for source in ("user", "transaction") if source in staged
     })
     for name in ("user", "transaction"):
-        if not warehouse.exists(name):
-            warehouse.ensure_table(name, table_schema(CONTRACTS[name]), "batch_date")
+        warehouse.ensure_loaded_table(name, table_schema(CONTRACTS[name]), BATCH_COLUMN)
     result = materialize_reports(spark, warehouse, warehouse.table("transaction"), warehouse.table("user"), as_of)
     return result, warehouse
 

@@ -5,18 +5,31 @@ Tables are Parquet catalog tables partitioned by their batch or run column and
 stored under the warehouse location. Appends select the table's columns by
 name before inserting, so a batch whose columns come in another order cannot
 be bound to the wrong column.
+
+A load writes to several tables, such as accepted rows and rejects, as one step.
+Its files lie in partitions of their own and count only once the load has an entry
+in the list of loads, which is written last. So readers see all of a load or nothing,
+whatever stopped it, and a load that is tried again under its name adds nothing twice.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ..plans import run_concurrently
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+#: Partition column of loaded tables, and the list of finished loads.
+LOAD_COLUMN = "load_id"
+LOADS = "name string, load_id string, finished long, replaces array<string>, rows map<string, long>"
+
 
 class Warehouse:
     """A database of partitioned Parquet tables at ``location``."""
@@ -37,22 +50,83 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def ensure_table(self, table: str, schema: StructType, partition_by: str) -> bool:
+    def ensure_table(self, table: str, schema: StructType, *partition_by: str) -> bool:
         """Create the table from its declared schema when absent; True when it was created."""
         if self.exists(table):
             return False
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet "
-            f"PARTITIONED BY (`{partition_by}`) LOCATION '{self.location}/{table}'"
+            f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) LOCATION '{self.location}/{table}'"
         )
         return True
 
+    def ensure_loaded_table(self, table: str, schema: StructType, batch_column: str) -> bool:
+        """Create a table for ``load`` when absent."""
+        return self.ensure_table(table, StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())]), batch_column, LOAD_COLUMN)
+
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The rows of a table; of a loaded one, those of finished loads that no later load replaced.
+
+        Which loads count is known before the scan, so only their partitions are read.
+        """
+        rows = self.spark.table(self.qualified(table))
+        if LOAD_COLUMN not in rows.columns:
+            return rows
+        batch_column = rows.columns[-2]
+        loads = [load for load in self.finished_loads() if table in load.rows]
+        visible = F.col(LOAD_COLUMN).isin([load.load_id for load in loads])
+        replaced = {batch: load for load in loads for batch in load.replaces}
+        for last in {load.load_id: load for load in replaced.values()}.values():
+            older = [load.load_id for load in loads[:loads.index(last)]]
+            batches = [batch for batch, load in replaced.items() if load is last]
+            if older:
+                visible &= ~(F.col(LOAD_COLUMN).isin(older) & F.coalesce(F.col(batch_column).isin(batches), F.lit(False)))
+        return rows.where(visible).drop(LOAD_COLUMN)
+
+    def finished_loads(self) -> list:
+        """The list of loads, from the first to finish to the last: one small row per load."""
+        path = f"{self.location}/finished-loads"
+        self.spark.createDataFrame([], LOADS).write.mode("ignore").parquet(f"{path}/none")
+        rows = self.spark.read.schema(LOADS).option("recursiveFileLookup", True).parquet(path).collect()
+        return sorted(rows, key=lambda load: (load.finished, load.load_id))
+
+    def load(self, name: str, outputs: dict[str, tuple[DataFrame, StructType]], batch_column: str,
+             replaces: list[str] | None = None) -> dict[str, int]:
+        """Write rows to several tables so that they appear together; returns each table's row count.
+
+        ``outputs`` maps a table to its rows and schema. A finished load of this ``name`` is
+        left as it is. ``replaces`` lists batches whose older rows disappear at the same moment,
+        also where there are no new ones; their files stay until someone removes them.
+        """
+        done = next((load for load in self.finished_loads() if load.name == name), None)
+        if done:
+            return dict(done.rows)
+        load_id = uuid.uuid4().hex
+
+        def write(table: str, rows: DataFrame, schema: StructType) -> int:
+            self.ensure_loaded_table(table, schema, batch_column)
+            observed = Observation(f"load_{table}")
+            rows = self._by_name(table, rows.withColumn(LOAD_COLUMN, F.lit(load_id))).observe(
+                observed, F.count(F.lit(1)).alias("rows"), F.collect_set(batch_column).alias("batches"),
+                F.count_if(F.isnull(batch_column)).alias("without"))
+            # A dynamic overwrite has a working folder of its own, so loads at the same time don't disturb each other.
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(batch_column, LOAD_COLUMN).parquet(f"{self.location}/{table}"))
+            found = observed.get
+            batches = [f"'{batch}'" for batch in found["batches"]] + ["NULL"] * (found["without"] > 0)
+            if batches:
+                parts = " ".join(f"PARTITION (`{batch_column}` = {batch}, {LOAD_COLUMN} = '{load_id}')" for batch in batches)
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {parts}")
+            return int(found["rows"])
+
+        counts = run_concurrently({table: (lambda t=table, out=out: write(t, *out)) for table, out in outputs.items()})
+        entry = [(name, load_id, time.time_ns(), replaces or [], counts)]
+        self.spark.createDataFrame(entry, LOADS).coalesce(1).write.parquet(f"{self.location}/finished-loads/{load_id}")
+        return counts
 
     def _by_name(self, table: str, df: DataFrame) -> DataFrame:
-        target = self.table(table).schema
+        target = self.spark.table(self.qualified(table)).schema
         missing = [f.name for f in target.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"batch for {table} lacks columns {missing}")
@@ -65,31 +139,3 @@ class Warehouse:
         self._by_name(table, df).observe(observed, F.count(F.lit(1)).alias("rows")).write.insertInto(
             self.qualified(table))
         return observed
-
-    def location_of(self, table: str) -> str:
-        """The storage location of a table, from its catalog entry."""
-        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)}").collect()
-        return next(r[1] for r in rows if r[0] == "Location")
-
-    def replace_batches(self, table: str, df: DataFrame, schema: StructType, partition_by: str,
-                        batches: list[str]) -> Observation:
-        """Create if absent, then replace exactly the partitions ``batches`` with the rows of ``df``.
-
-        ``df`` holds no other partitions. It is written to the table's location with a
-        per-write dynamic partition overwrite, so no session setting changes; a batch
-        that has rows in the table but none in ``df`` is then overwritten with nothing.
-        Rerunning a batch therefore leaves no old row, and other batches are untouched.
-        """
-        self.ensure_table(table, schema, partition_by)
-        observed, location = Observation(f"replace_{table}"), self.location_of(table)
-        batch = self._by_name(table, df).observe(
-            observed, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("batches"))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by).parquet(location))
-        stored = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()}
-        nothing = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition_by]))
-        for name in sorted(stored & set(batches) - set(observed.get["batches"])):
-            nothing.write.mode("overwrite").parquet(f"{location}/{partition_by}={name}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return observed

@@ -1,16 +1,23 @@
-"""Incremental ingest: clean documents as their files arrive and append them once."""
+"""Incremental ingest: clean documents as their files arrive and append them once,
+to a folder or to the checked warehouse tables that the reports read."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..functions import timeutil
 from ..operators import cleaning
-from ..schemas import TRANSACTION_DOC_SCHEMA, TRANSACTION_CONTRACT, USER_CONTRACT, USER_DOC_SCHEMA
+from ..plans import run_concurrently
+from ..plans.load import load_rows, new_warehouse, table_schema
+from ..schemas import BATCH_COLUMN, TRANSACTION_CONTRACT, TRANSACTION_DOC_SCHEMA, USER_CONTRACT, USER_DOC_SCHEMA, TableContract
 from ..sources.documents import table_path
+from ..sources.staging import as_stored_text
+from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
 
 
@@ -55,6 +62,41 @@ def incremental_ingest(spark: SparkSession, source_path: str, schema: StructType
     return f"{run_dir}/sink"
 
 
+def start_warehouse_load(stream: DataFrame, cleaner: Callable[[DataFrame], DataFrame], contract: TableContract,
+                         warehouse: Warehouse, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
+    """Clean a document stream into its warehouse table; rows that break the contract go to its rejects.
+
+    Each micro-batch is one load, named after the stream and the batch's number, so both
+    tables get it together, and a batch that is run again after a stop adds nothing twice.
+    ``name`` belongs to the checkpoint: a stream that starts anew needs a new one. A row's
+    batch_date is the day after its last_updated date, whenever it arrives.
+    """
+    def write(documents: DataFrame, batch: int) -> None:
+        cleaned = cleaner(documents).withColumn(BATCH_COLUMN, timeutil.next_day(F.col("last_updated")))
+        rows = as_stored_text(cleaned).persist()  # both tables are written from it
+        try:
+            load_rows(warehouse, rows, contract, f"{name}-{batch}")
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def incremental_warehouse_load(spark: SparkSession, event_path: str, user_path: str, warehouse: Warehouse, run_dir: str,
+                               max_files_per_trigger: int | None = None) -> None:
+    """Load every event and user file that has arrived since the last run with ``run_dir``."""
+    def load(source: str, path: str, schema: StructType, cleaner, contract: TableContract) -> None:
+        stream = read_file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+        start_warehouse_load(stream, cleaner, contract, warehouse, f"{run_dir}/{source}-checkpoint", f"{run_dir}/{source}").awaitTermination()
+
+    run_concurrently({
+        "transaction": lambda: load("transaction", event_path, TRANSACTION_DOC_SCHEMA, cleaning.clean_transactions, TRANSACTION_CONTRACT),
+        "user": lambda: load("user", user_path, USER_DOC_SCHEMA, cleaning.clean_users, USER_CONTRACT),
+    })
+
+
 # ---------------------------------------------------------------- jobs over raw exports
 
 def incremental_ingest_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +113,13 @@ def incremental_ingest_users_job(spark: SparkSession, tables_dir: str) -> DataFr
     sink = incremental_ingest(spark, file_stream_path(table_path(tables_dir, "user_docs")),
                               USER_DOC_SCHEMA, cleaning.clean_users, run)
     return spark.read.schema(USER_CONTRACT.schema()).parquet(sink)
+
+
+def incremental_warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all event and user documents into a new warehouse; returns its transaction table."""
+    run = new_run_dir(spark, "stream-warehouse")
+    warehouse = new_warehouse(spark, run)
+    paths = [file_stream_path(table_path(tables_dir, table)) for table in ("transaction_docs", "user_docs")]
+    warehouse.ensure_loaded_table(TRANSACTION_CONTRACT.name, table_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
+    incremental_warehouse_load(spark, *paths, warehouse, run)
+    return warehouse.table(TRANSACTION_CONTRACT.name)

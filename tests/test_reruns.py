@@ -82,10 +82,12 @@ def test_stored_times_keep_their_instant_in_any_zone(spark, zone):
 
 
 def test_text_that_is_no_json_object_gives_null(spark):
-    texts = ['{"product_id":"p1"}', " {\"product_id\" : \"p1\"}\n", "{'product_id':'p1'}", '{"product_id":"p1"} junk', '{"product_id":"p1"} {}', "[]", "", "1", None, '{"product_id":']
+    texts = ['{"product_id":"p1"}', " {\"product_id\" : \"p1\"}\n", "{'product_id':'p1'}", '{"product_id":"p1"} junk', '{"product_id":"p1"} {}', "[]", "", "1", None, '{"product_id":',
+             '{"product_id":"p1"}} junk', '{"product_id":"p1"}, "x":1', '{"product_id":"p1"}, {}', '{"product_id":"p1"}] junk', '{"product_id":"p1"},{"|seal":1}] junk',
+             '{"product_id":"p1"},', '[{"product_id":"p1"}]']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, details string")
     got = df.select("i", details.text_field(details.parse_fields(F.col("details")), "product_id").alias("p")).orderBy("i").collect()
-    assert [r["p"] for r in got] == ["p1", "p1"] + [None] * 8
+    assert [r["p"] for r in got] == ["p1", "p1"] + [None] * (len(texts) - 2)
 
 
 def test_price_reports_parse_each_document_once(spark, sf0001):
