@@ -67,6 +67,11 @@ def next_day(ts: Column) -> Column:
     return F.date_add(F.to_date(ts), 1).cast("string")
 
 
+def calendar_day(text: Column) -> Column:
+    """The date of text written 'yyyy-MM-dd'; NULL for any other text."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+
+
 def text_timestamp(text: Column) -> Column:
     """Parse the stored text form back into a TIMESTAMP_NTZ; NULL when it does not parse."""
     return text.try_cast("timestamp_ntz")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import crawlers
+from ..functions import crawlers, timeutil
 
 
 def user_activity(transactions: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     Days that are no calendar date written 'yyyy-MM-dd' are left out. An account is
     reduced to its set of months before anything is joined or shuffled twice.
     """
-    day = F.when(F.col("access_day").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("access_day").try_cast("date"))
+    day = timeutil.calendar_day(F.col("access_day"))
     months = transactions.select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).where("month IS NOT NULL")
     accounts = months.groupBy("user_id").agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
     active = (accounts.select("first", F.explode("months").alias("month"))
@@ -291,3 +291,58 @@ def sales_stats(transactions: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
         F.coalesce(F.sum(F.col("special_price") * F.col("quantity")), F.lit(0.0)).alias("revenue"),
     )
+
+
+def hierarchy_rollup(transactions: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions, visitors and page views at every level of a hierarchy, from all rows (level 0) to all ``keys``.
+
+    Rows without the first key are left out. A NULL in the data is a node of its own and has the
+    level of its key. Events are first counted per session and visitor, so that few rows are
+    repeated for the levels; that test is tied to the count for the reason given in ``product_stats``.
+    """
+    visits = transactions.groupBy(*keys, "short_term", "long_term").agg(F.count(F.lit(1)).alias("n"))
+    visits = visits.where(F.when(F.col("n") > 0, F.col(keys[0]).isNotNull()))
+    level = F.lit(len(keys)) - F.bit_count(F.grouping_id())
+    return visits.rollup(*keys).agg(
+        level.cast("int").alias("level"), F.count_distinct("short_term").alias("access_cnts"),
+        F.count_distinct("long_term").alias("access_users"), F.sum("n").alias("page_views"),
+    ).select("level", *keys, "access_cnts", "access_users", "page_views")
+
+
+def price_sketches(transactions: DataFrame, keys: list[str], size: int = 1024) -> DataFrame:
+    """Per key combination: the number of special prices and a KLL sketch of their spread.
+
+    Stored sketches merge into longer periods or larger groups (``price_quantiles``). The rank
+    error of a sketch of this ``size`` is about 0.3%.
+    """
+    return transactions.where("special_price IS NOT NULL").groupBy(*keys).agg(
+        F.count("special_price").alias("prices"), F.kll_sketch_agg_double("special_price", F.lit(size)).alias("sketch"))
+
+
+def price_quantiles(sketches: DataFrame, keys: list[str], quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
+    """Per key combination: prices, and approximate quantiles as p10, p50 and so on, from ``price_sketches`` rows."""
+    merged = sketches.groupBy(*keys).agg(F.sum("prices").alias("prices"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select(*keys, "prices", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{round(q * 100)}") for q in quantiles])
+
+
+def visitor_sketches(transactions: DataFrame, log_size: int = 16) -> DataFrame:
+    """Per calendar day: a Theta sketch of its visitors, exact up to 2 ** ``log_size`` of them.
+
+    Days not written 'yyyy-MM-dd' are left out. Stored sketches answer for any pair of days (``shared_visitors``).
+    """
+    dated = transactions.where(timeutil.calendar_day(F.col("access_day")).isNotNull())
+    return dated.groupBy("access_day").agg(F.theta_sketch_agg("long_term", log_size).alias("visitors"))
+
+
+def shared_visitors(sketches: DataFrame) -> DataFrame:
+    """Per pair of days: the visitors of each and those present on both, from ``visitor_sketches`` rows.
+
+    Pairs are made of days, not of visitors: a year has 66,430 of them, however many events.
+    """
+    def day(side: str) -> DataFrame:
+        return sketches.select(F.col("access_day").alias(f"day_{side}"), F.col("visitors").alias(f"sketch_{side}"),
+                               F.theta_sketch_estimate("visitors").alias(f"visitors_{side}"))
+
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("shared")
+    return day("a").join(day("b"), F.col("day_a") < F.col("day_b")).select("day_a", "day_b", "visitors_a", "visitors_b", shared)

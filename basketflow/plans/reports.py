@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ..functions import prices, timeutil
-from ..operators import activity, cleaning, contracts, latest
+from ..operators import activity, cleaning, contracts, latest, visits
 from ..schemas import TRANSACTION_CONTRACT, USER_COLUMNS, USER_CONTRACT
-from ..sources.documents import scan_documents
+from ..sources.documents import scan_documents, table_path
 from ..workdirs import new_run_dir
 from . import DEFAULT_AS_OF
 from . import reference_sql as rs
@@ -37,6 +37,13 @@ VIEW_SKETCH_SCHEMA = StructType([
     StructField("page_views", LongType()),
     StructField("batch_date", StringType()),
 ])
+PRICE_SKETCH_SCHEMA = StructType([
+    StructField("main", StringType()),
+    StructField("prices", LongType()),
+    StructField("sketch", BinaryType()),
+    StructField("access_day", StringType()),
+])
+VISITOR_SKETCH_SCHEMA = StructType([StructField("visitors", BinaryType()), StructField("access_day", StringType())])
 METRICS = ["access_cnts", "access_users", "page_views", "pv_per_user"]
 
 
@@ -243,6 +250,62 @@ def user_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.profile_periods(warehouse_users(raw_users(spark, tables_dir), keep=("_id",)))
 
 
+def conversion_at_event_time(transactions: DataFrame, periods: DataFrame) -> DataFrame:
+    """Active and purchasing accounts per country, each event in the country its account had then.
+
+    Late documents are written days after the event, so an event's time is the end of its
+    access_day where that is earlier than last_updated.
+    """
+    day_end = timeutil.calendar_day(F.col("access_day")).cast("timestamp_ntz") + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")
+    timed = transactions.select("user_id", "action", F.least("last_updated", day_end).alias("time"))
+    return activity.accounts_by(latest.at_event_time(timed, periods, "time"), ["country"])
+
+
+def conversion_at_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion per country over the warehouse history, with the profiles of each event's time."""
+    return conversion_at_event_time(warehouse_transactions(raw_transactions(spark, tables_dir)), user_history_job(spark, tables_dir))
+
+
+def event_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per user, cut where a user was idle for 30 minutes."""
+    return visits.event_sessions(spark.read.parquet(table_path(tables_dir, "events")))
+
+
+def ordered_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, users who viewed, then clicked, then purchased within 24 hours."""
+    return visits.ordered_funnel(spark.read.parquet(table_path(tables_dir, "events")))
+
+
+def catalogue_changes_job(spark: SparkSession, tables_dir: str, first: str = "2023-09-01", second: str = "2024-03-01") -> DataFrame:
+    """Products added, changed or removed between two dates, to bring a copy of the catalogue up to date."""
+    return latest.catalogue_changes(scan_documents(spark, tables_dir, "product"), first, second)
+
+
+def product_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic at every level of the product hierarchy over the warehouse history."""
+    return activity.hierarchy_rollup(warehouse_transactions(raw_transactions(spark, tables_dir)), PRODUCT_KEYS)
+
+
+def price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of the special prices that shoppers saw, per day and top-level group.
+
+    The daily sketches are stored in a warehouse table, from which longer periods can be
+    merged without rereading events; the report reads them back.
+    """
+    warehouse = new_warehouse(spark, new_run_dir(spark, "price-sketches"))
+    sketches = activity.price_sketches(warehouse_transactions(raw_transactions(spark, tables_dir)), ["access_day", "main"])
+    warehouse.append("price_sketches", sketches.repartition("access_day"), PRICE_SKETCH_SCHEMA, "access_day")
+    return activity.price_quantiles(warehouse.table("price_sketches"), ["access_day", "main"]).withColumnRenamed("access_day", "stamp")
+
+
+def returning_visitors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors any two days share, from daily sketches that are stored in a warehouse table first."""
+    warehouse = new_warehouse(spark, new_run_dir(spark, "visitor-sketches"))
+    sketches = activity.visitor_sketches(warehouse_transactions(raw_transactions(spark, tables_dir)))
+    warehouse.append("visitor_sketches", sketches, VISITOR_SKETCH_SCHEMA, "access_day")
+    return activity.shared_visitors(warehouse.table("visitor_sketches"))
+
+
 def repeat_purchasers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchasing and repeat-purchasing accounts per country over the warehouse history."""
     return activity.repeat_purchasers(warehouse_transactions(raw_transactions(spark, tables_dir)),

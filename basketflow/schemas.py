@@ -84,6 +84,18 @@ SOURCE_CONFIG_SCHEMA = StructType(
     ]
 )
 
+#: Timed site events; these are delivered as they are, without a cleaner.
+EVENT_SCHEMA = StructType(
+    [
+        StructField("event_id", LONG),
+        StructField("ts", TIMESTAMP),
+        StructField("user_id", LONG),
+        StructField("event_type", STRING),
+        StructField("value", DOUBLE),
+        StructField("props", STRING),
+    ]
+)
+
 # Source name -> (stored table name, document schema).
 DOCUMENT_SOURCES: dict[str, tuple[str, StructType]] = {
     "user": ("user_docs", USER_DOC_SCHEMA),
@@ -234,6 +246,15 @@ VIEW_STATS_SCHEMA = StructType(
     ]
 )
 
+EVENT_COUNT_SCHEMA = StructType(
+    [
+        StructField("hour", TIMESTAMP),
+        StructField("event_type", STRING),
+        StructField("events", LONG),
+        StructField("day", STRING),
+    ]
+)
+
 REPORT_SCHEMAS = {
     "conversion_stats": CONVERSION_STATS_SCHEMA,
     "product_stats": PRODUCT_STATS_SCHEMA,

@@ -7,6 +7,10 @@ shuffle partitions, never gathered per day. The conversion report lets each
 account through once when first seen and once when it first purchases, and keeps
 totals per country. Both write a complete, small result per micro-batch, so a
 replay after a restart rewrites the same rows.
+
+Hourly event counts need no state at all: each micro-batch adds its own counts to a
+warehouse table, once, and reading sums them up. An event so counts in its own hour
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -17,10 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import activity, cleaning, contracts
-from ..schemas import CONVERSION_STATS_SCHEMA, TRANSACTION_CONTRACT, TRANSACTION_DOC_SCHEMA, VIEW_STATS_SCHEMA
+from ..schemas import (
+    CONVERSION_STATS_SCHEMA,
+    EVENT_COUNT_SCHEMA,
+    EVENT_SCHEMA,
+    TRANSACTION_CONTRACT,
+    TRANSACTION_DOC_SCHEMA,
+    VIEW_STATS_SCHEMA,
+)
 from ..sources.documents import scan_documents, table_path
+from ..sources.warehouse import Warehouse
 from ..workdirs import new_run_dir
 from ..plans import reports as rp
+from ..plans.load import new_warehouse
 from .incremental import file_stream_path, read_file_stream
 
 
@@ -102,6 +115,28 @@ def start_conversion_stats(events: DataFrame, users: DataFrame, report_path: str
     return writer.start()
 
 
+def start_event_counts(events: DataFrame, warehouse: Warehouse, checkpoint: str, name: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start adding each micro-batch's events (ts, event_type) per hour and type to the warehouse.
+
+    ``name`` belongs to the checkpoint: a stream that starts anew needs a new one.
+    """
+    def add(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy(F.window("ts", "1 hour").start.alias("hour"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+        counts = counts.withColumn("day", F.to_date("hour").cast("string"))
+        warehouse.load(f"{name}-{number}", {"event_counts": (counts, EVENT_COUNT_SCHEMA)}, "day")
+
+    warehouse.ensure_loaded_table("event_counts", EVENT_COUNT_SCHEMA, "day")
+    writer = events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def event_counts(warehouse: Warehouse) -> DataFrame:
+    """Events per hour and type over all that has arrived; those without a time are left out."""
+    return warehouse.table("event_counts").groupBy("hour", "event_type").agg(F.sum("events").alias("events"))
+
+
 # ---------------------------------------------------------------- jobs over raw exports
 
 def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +166,12 @@ def streaming_conversion_stats_job(spark: SparkSession, tables_dir: str) -> Data
     start_conversion_stats(_event_stream(spark, tables_dir), users, f"{run}/report",
                            f"{run}/checkpoint").awaitTermination()
     return read_report(spark, f"{run}/report", CONVERSION_STATS_SCHEMA)
+
+
+def streaming_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the site events into hourly counts per type; returns the counts."""
+    run = new_run_dir(spark, "stream-event-counts")
+    warehouse = new_warehouse(spark, run)
+    events = read_file_stream(spark, file_stream_path(table_path(tables_dir, "events")), EVENT_SCHEMA)
+    start_event_counts(events, warehouse, f"{run}/checkpoint", run).awaitTermination()
+    return event_counts(warehouse)
