@@ -1,8 +1,10 @@
 """Web archives (WARC 1.1) and one ordered index over all of them.
 
-Pages are written as WARC files through Spark's own writer, so any file system it
-knows will do. Of pages with equal payloads only the one with the smallest id is
-stored whole, as a response; the others become revisit records that refer to it.
+Pages are written as compressed WARC files through Spark's own writer, so any file
+system it knows will do. Of pages with equal payloads only the one with the smallest id
+is stored whole, as a response; the others become revisit records that refer to it. To
+find these only ids and digests are compared. A page itself moves to another task only
+where there are too many revisits to broadcast.
 
 Each archive is sorted by URL key and time, so the index of its records is a sorted
 run. To get capture histories over all archives, the runs are dealt out by ranges of
@@ -17,7 +19,9 @@ responses, should the id repeat. Null ids and URLs are kept as null.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.copies import mark_copies, text_digest
 from basketflow.llm.tables import read_table
 from basketflow.workdirs import new_run_dir
 
@@ -48,8 +53,8 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_extract(url, parts, 2))
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> None:
-    """Writes ``pages`` (page_id, url, html) as WARC files under ``path``.
+def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None, records: int = 10_000) -> None:
+    """Writes ``pages`` (page_id, url, html) as WARC files of at most ``records`` records under ``path``.
 
     ``captured_at`` is the time of capture as text; the epoch if not known.
     """
@@ -57,8 +62,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     date = F.lit("1970-01-01T00:00:00Z") if captured_at is None else captured_at
     pages = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", "%0A").alias("url"), html.alias("html"), date.alias("date"),
                          base32_sha1(html.cast("binary")).alias("digest"))
-    firsts = pages.groupBy("digest").agg(F.min("page_id").alias("first"))
-    response = F.col("page_id").eqNullSafe(F.col("first"))
+    copies = mark_copies(pages.select(F.col("page_id").alias("doc_id"), F.col("digest").alias("text")))
+    revisits = copies.where("NOT doc_id <=> keep_id").select("doc_id", F.col("keep_id").alias("first"), "text_sha256").distinct()
+    same = F.col("page_id").eqNullSafe(F.col("doc_id")) & (text_digest("digest") == F.col("text_sha256"))
+    response = F.isnull("first")
 
     def record_id(of: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(of).cast("string"), F.lit("")), F.lit(">"))
@@ -79,29 +86,39 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     )
     # Two line ends close a record: they are what the text writer puts after each row.
-    (pages.join(firsts, "digest").sortWithinPartitions(url_key(F.col("url")), "date", F.col("page_id").cast("string"))
-     .select(F.concat(header, F.lit(LINE * 2), block)).write.option("lineSep", LINE * 2).text(path))
+    (pages.join(revisits, same, "left").sortWithinPartitions(url_key(F.col("url")), "date", F.col("page_id").cast("string"))
+     .select(F.concat(header, F.lit(LINE * 2), block))
+     .write.options(lineSep=LINE * 2, compression="gzip", maxRecordsPerFile=records).text(path))
 
 
 def _records(archive: str, data: bytes) -> Iterator[dict]:
-    """The index entries of an archive, with size and digest taken from the payloads stored in it."""
-    at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at) + 4
-        fields = dict(line.split(": ", 1) for line in data[at:head].decode().split(LINE) if ": " in line)
-        end = head + int(fields["Content-Length"])
-        body = data.index(b"\r\n\r\n", head) + 4
-        revisit = fields["WARC-Type"] == "revisit"
-        http = dict(line.split(": ", 1) for line in data[head:body].decode().split(LINE) if ": " in line)
-        yield {
-            "captured_at": fields["WARC-Date"], "record_id": _id(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"], "refers_to": _id(fields["WARC-Refers-To"]) if revisit else None,
-            "payload_bytes": int(http["Content-Length"]) if revisit else end - body,
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
-            else base64.b32encode(hashlib.sha1(data[body:end]).digest()).decode(),
-            "archive": archive, "offset": at, "length": end + 4 - at,
-        }
-        at = end + 4
+    """The index entries of a compressed archive, with size and digest taken from the payloads stored in it.
+
+    Records are unpacked one by one. Offsets count the unpacked bytes.
+    """
+    with gzip.open(io.BytesIO(data)) as stream:
+        while stream.peek(1):
+            at = stream.tell()
+            fields = _fields(stream)
+            head, size = stream.tell(), int(fields["Content-Length"])
+            http = _fields(stream)
+            payload = stream.read(head + size - stream.tell())
+            stream.read(len(LINE * 2))
+            revisit = fields["WARC-Type"] == "revisit"
+            yield {
+                "captured_at": fields["WARC-Date"], "record_id": _id(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
+                "record_type": fields["WARC-Type"], "refers_to": _id(fields["WARC-Refers-To"]) if revisit else None,
+                "payload_bytes": int(http["Content-Length"]) if revisit else len(payload),
+                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
+                else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                "archive": archive, "offset": at, "length": stream.tell() - at,
+            }
+
+
+def _fields(stream: gzip.GzipFile) -> dict[str, str]:
+    """The header fields up to the next empty line."""
+    lines = iter(lambda: stream.readline().decode().removesuffix(LINE), "")
+    return dict(line.split(": ", 1) for line in lines if ": " in line)
 
 
 def _id(uri: str) -> str | None:
