@@ -10,7 +10,7 @@ word by word along the whole item.
 
 The benchmark is indexed in blocks of bounded size, each sent to all tasks in turn;
 documents are never shuffled. Case and punctuation don't matter. Null texts have no
-words, and items of fewer than five words are never looked for.
+words. Items of fewer than five words are found where they stand word for word.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from basketflow.llm.words import of_each, plain_words, utf8
 MASKS = ("11101011", "110100111")
 #: Further masks for items of 9 to 12 words, where two replaced words leave less room.
 TIGHT = ("110111", "1110011")
-STRETCH, AGREE, LEAST = 13, 0.8, 5
+STRETCH, AGREE = 13, 0.8
 #: Words of the benchmark in one block, about 50 MB of index.
 BLOCK_WORDS = 1_000_000
 #: Odd factors that tell the places of a mask apart.
@@ -38,9 +38,9 @@ FACTORS = [xxhash.xxh64_intdigest(str(i)) | 1 for i in range(16)]
 
 
 def masks_for(n: int) -> tuple[str, ...]:
-    """The masks for an item of ``n`` words; up to 8 words, each ignores one word of the item."""
-    if n < LEAST:
-        return ()
+    """The masks for an item of ``n`` words; from 5 to 8 words, each ignores one word of the item."""
+    if AGREE * n > n - 1:
+        return ("1" * n,) if n else ()
     if n < max(map(len, MASKS)):
         return tuple("1" * i + "0" + "1" * (n - 1 - i) for i in range(n))
     return MASKS if n >= STRETCH else MASKS + TIGHT

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from basketflow.workdirs import new_run_dir
 
@@ -31,8 +32,16 @@ def sample_by_hash(df: DataFrame, key: str, about: int) -> DataFrame:
 
 
 def row_key(df: DataFrame) -> Column:
-    """A 128-bit hash over all columns of ``df``: equal only for rows that are equal throughout."""
-    columns = [F.col(f"`{c}`") for c in df.columns]
+    """A 128-bit hash over all columns of ``df``: equal only for rows that are equal throughout.
+
+    Hash functions skip nulls, so each column goes in with whether it is null, and nested
+    values as JSON, which shows theirs.
+    """
+    columns = []
+    for field in df.schema:
+        column = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
+        columns += [F.isnull(column), F.to_json(F.struct(column), {"ignoreNullFields": "false"}) if nested else column]
     return F.concat(F.hex(F.xxhash64(*columns)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), *columns)))
 
 

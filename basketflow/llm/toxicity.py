@@ -7,10 +7,10 @@ which sentences, and so which words, explain them. The sentence probabilities th
 show where the offending sentences stand.
 
 No sentence is quite free of suspicion, and over thousands of ordinary ones that would
-add up. So a long document is judged by passages, and its most toxic passage counts.
+add up. So a document is judged by its worst passage, in training as in scoring.
 
-The model is fitted on about ``sample`` labelled documents, chosen by a hash of
-their id; every document is scored whole. A text without
+The model is fitted on about ``sample`` labelled documents of up to ``longest`` bytes,
+chosen by a hash of their id; every document is scored whole. A text without
 sentences, or null, scores 0.
 """
 
@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from basketflow.llm.tables import read_table, sample_by_hash
 from basketflow.llm.words import PLAIN, of_each, utf8
 
-SAMPLE = 4000
-#: Labelled documents with more bytes than this are not used for training.
-LONGEST = 100_000
+#: Labelled documents to train on, and the most bytes that one of them may have: both bound what the driver holds.
+SAMPLE, LONGEST = 4000, 1_000_000
 #: Sentences in a passage, about as many as an ordinary document has.
 PASSAGE = 30
 #: Steps that fit the base weight alone.
@@ -59,14 +58,14 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 120, strict: float =
             sentence.extend([len(doc_of)] * len(known))
             doc_of.append(i)
     sentence, word, doc_of = (np.array(a, np.int64) for a in (sentence, word, doc_of))
-    n, many = len(texts), max(toxic.sum(), 1)
+    many = max(toxic.sum(), 1)
 
     weights, base = np.zeros(len(number)), -5.0
     for step in range(steps if len(doc_of) else 0):
         p = _probability(base + np.bincount(sentence, weights[word], len(doc_of)))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-p), n))
-        # A sentence's weight should rise by its share in making its document toxic, or fall by p in a clean one.
-        slope = p * np.where(toxic, clean / np.maximum(1 - clean, 1e-9), -1.0)[doc_of]
+        clean, counts = worst_passages(p, doc_of)
+        # A sentence's weight should rise by its share in making its passage toxic, or fall by p in a clean document.
+        slope = p * counts * np.where(toxic[doc_of], clean / np.maximum(1 - clean, 1e-9), -1.0)
         base += 0.5 * np.clip(slope.sum() / many, -1, 1)
         if step == WARM_UP:
             rate = 0.5 / (np.bincount(word, np.abs(slope[sentence]), len(number)) + 0.2)
@@ -81,19 +80,28 @@ def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 15)))
 
 
-def combined(p: np.ndarray) -> float:
-    """How likely the worst passage holds a toxic sentence, from the probability of each sentence."""
-    clean, size = np.append(0, np.cumsum(np.log1p(-p))), min(len(p), PASSAGE)
-    return float(-np.expm1((clean[size:] - clean[: len(clean) - size]).min()))
+def worst_passages(p: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each sentence, how likely its document's worst passage is clean, and whether the sentence is in it.
+
+    ``p`` has the probability of each sentence to be toxic, ``doc_of`` its document, in order.
+    """
+    total, place = np.append(0, np.cumsum(np.log1p(-p))), np.arange(len(p))
+    starts = np.searchsorted(doc_of, doc_of)
+    ends = np.minimum(place + PASSAGE, np.searchsorted(doc_of, doc_of, "right"))
+    sums = total[ends] - total[:-1]
+    order = np.lexsort((place, sums, doc_of))
+    worst = order[starts]  # each document's sentences keep their stretch of the order, the lowest sum first
+    return np.exp(sums[worst]), (place >= worst) & (place < ends[worst])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, sample: int = SAMPLE,
+                   longest: int = LONGEST) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) with a model learnt from ``labelled`` (doc_id, text, toxic).
 
     Returns doc_id, score (0 to 1), predicted (1 from ``threshold``) and offending,
     the places of sentences that are toxic by themselves (from 0).
     """
-    usable = labelled.where(F.col("toxic").isNotNull() & (F.octet_length("text") <= LONGEST))
+    usable = labelled.where(F.col("toxic").isNotNull() & (F.octet_length("text") <= longest))
     # In a fixed order, so that reruns agree to the last digit.
     rows = sorted(sample_by_hash(usable, "doc_id", sample).select(utf8("text").alias("text"), "toxic").collect())
     weights, base = fit([bytes(r["text"]) for r in rows], np.array([r["toxic"] == 1 for r in rows], bool))
@@ -102,7 +110,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3,
     def score(text: bytes) -> tuple[float, list[int]]:
         known = sent.value
         p = _probability(np.array([base + sum(known.get(w, 0.0) for w in s) for s in sentences(text)]))
-        return combined(p), np.flatnonzero(p >= threshold).tolist()
+        clean, _ = worst_passages(p, np.zeros(len(p), int))
+        return 1 - float(clean[0]) if len(p) else 0.0, np.flatnonzero(p >= threshold).tolist()
 
     scored = docs.select("doc_id", of_each(F.col("text"), score, "score double, offending array<int>").alias("s"))
     return scored.select("doc_id", "s.score", (F.col("s.score") >= threshold).cast("int").alias("predicted"), "s.offending")

@@ -12,7 +12,7 @@ def test_two_replaced_words_of_13_leave_a_seed():
                    for mask in dc.MASKS for at in range(dc.STRETCH - len(mask) + 1))
 
 
-@pytest.mark.parametrize("n", range(dc.LEAST, dc.STRETCH + 1))
+@pytest.mark.parametrize("n", range(1, dc.STRETCH + 1))
 def test_every_allowed_replacement_is_found(n):
     words = [f"term{i}" for i in range(n)]
     index = dc.SeedIndex([" ".join(words).encode()])
@@ -37,8 +37,8 @@ def test_planted_items_are_found(spark, benchmark, odd_docs):
     docs = [(1000 + i, f"Before it, {t.upper()}! And after.") for i, t in enumerate([*items, swapped, " ".join(words[5:20]), half, " ".join(words[:9])])]
     docs = spark.createDataFrame(docs, "doc_id long, text string").union(odd_docs.select("doc_id", "text"))
     found = {(r["doc_id"], r["item_id"]) for r in dc.find_leaks(docs, benchmark).collect()}
-    assert found == {(1000 + i, i) for i in range(5)} | {(1006, 0), (1007, 0)}
-    assert docs.count() - dc.drop_leaked(docs, benchmark).count() == 7
+    assert found == {(1000 + i, i) for i in range(6)} | {(1006, 0), (1007, 0)}
+    assert docs.count() - dc.drop_leaked(docs, benchmark).count() == 8
 
 
 def test_blocks_change_nothing(odd_docs, benchmark, monkeypatch):

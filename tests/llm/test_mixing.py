@@ -40,3 +40,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert drawn.count() == odd_docs.count() and mixed.columns == odd_docs.columns
     assert mixed.count() == drawn.groupBy().sum("copies").first()[0]
     assert mixing.draw_copies(no_docs).count() == mixing.mix_sources(no_docs).count() == 0
+
+
+def test_rows_that_differ_in_their_nulls_only(spark):
+    """Every document taken twice: neither of two rows with swapped nulls stands in for the other."""
+    rows = [(1, "one two", "s", None, "x", {"k": None}), (1, "one two", "s", "x", None, {"k": None}), (1, "one two", "s", "x", None, {"j": None})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, a string, b string, tags map<string, string>")
+    mixed = [str(r) for r in mixing.mix_sources(docs, share=2.0).collect()]
+    assert sorted(mixed) == sorted(2 * [str(r) for r in docs.collect()])

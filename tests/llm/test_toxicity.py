@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+
+from pyspark.sql import functions as F
+
 from basketflow.llm import toxicity
 
 
@@ -37,3 +41,28 @@ def test_length_alone_is_not_toxic(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scored = sorted(toxicity.score_toxicity(docs, labelled).collect())
     assert [(r["predicted"], r["offending"]) for r in scored] == [(0, [])] * 3 + [(1, [700])] * 3
+
+
+def test_worst_passage_equals_trying_all():
+    rng = np.random.default_rng(3)
+    for sizes in ([1, 29, 30, 31, 90], [200], [5, 0, 64]):
+        doc_of = np.repeat(np.arange(len(sizes)), sizes)
+        p = rng.random(len(doc_of)) ** 6 * 0.9
+        clean, inside = toxicity.worst_passages(p, doc_of)
+        for doc, size in enumerate(sizes):
+            own = p[doc_of == doc]
+            tried = [np.prod(1 - own[i:i + toxicity.PASSAGE]) for i in range(max(1, size - toxicity.PASSAGE + 1))]
+            assert size == 0 or np.allclose(clean[doc_of == doc], min(tried))
+            assert inside[doc_of == doc].sum() == min(size, toxicity.PASSAGE)
+
+
+def test_held_out_labels_change_no_score(spark, sf0001, scratch):
+    """Labels of the held-out quarter are turned round: no score moves."""
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("documents", "labels")}
+    held_out = "crc32(CAST(doc_id AS string)) % 4 = 2"
+    turned = tables["labels"].withColumn("toxic", F.expr(f"IF({held_out}, 1 - toxic, toxic)"))
+    tables["documents"].write.parquet(f"{scratch}/documents.parquet")
+    turned.write.parquet(f"{scratch}/labels.parquet")
+    plain, changed = (sorted(toxicity.score_toxicity_job(spark, folder).collect()) for folder in (sf0001, scratch))
+    assert plain == changed and len(plain) == tables["documents"].count()
+    assert {r.doc_id for r in plain if r.held_out} == {r.doc_id for r in tables["documents"].where(held_out).collect()}
