@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.copies import mark_copies, text_digest
-from basketflow.llm.tables import read_table
+from basketflow.llm.tables import read_table, stored
 from basketflow.workdirs import new_run_dir
 
 LINE = "\r\n"
@@ -64,6 +64,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
                          base32_sha1(html.cast("binary")).alias("digest"))
     copies = mark_copies(pages.select(F.col("page_id").alias("doc_id"), F.col("digest").alias("text")))
     revisits = copies.where("NOT doc_id <=> keep_id").select("doc_id", F.col("keep_id").alias("first"), "text_sha256").distinct()
+    revisits = stored(revisits, "revisits")  # so that the planner knows their size, and broadcasts them if it is small
     same = F.col("page_id").eqNullSafe(F.col("doc_id")) & (text_digest("digest") == F.col("text_sha256"))
     response = F.isnull("first")
 
@@ -83,12 +84,12 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         F.when(~response, F.concat(F.lit("WARC-Refers-To: "), record_id("first"))),
         F.when(~response, F.lit(f"WARC-Profile: {REVISIT}")),
         F.lit("Content-Type: application/http; msgtype=response"),
-        F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
+        F.concat(F.lit("Content-Length: "), (F.octet_length(http) + F.when(response, F.octet_length("html")).otherwise(0)).cast("string")),
     )
     # Two line ends close a record: they are what the text writer puts after each row.
     (pages.join(revisits, same, "left").sortWithinPartitions(url_key(F.col("url")), "date", F.col("page_id").cast("string"))
      .select(F.concat(header, F.lit(LINE * 2), block))
-     .write.options(lineSep=LINE * 2, compression="gzip", maxRecordsPerFile=records).text(path))
+     .write.options(**{"lineSep": LINE * 2, "compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": records}).text(path))
 
 
 def _records(archive: str, data: bytes) -> Iterator[dict]:
