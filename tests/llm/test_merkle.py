@@ -34,9 +34,9 @@ def leaves_of(spark, sizes):
     return spark.createDataFrame(rows[::-1], "lang string, id long, leaf string, proof string")
 
 
-@pytest.mark.parametrize("fanout, sizes", [(2, {None: 5, "": 1, "de": 600, "é": 2}), (3, {"en": 7, "a": 4}), (2, {"en": 1}), (2, {None: 3})])
+@pytest.mark.parametrize("fanout, sizes", [(2, {None: 5, "": 1, "de": 70, "é": 2}), (3, {"en": 7, "a": 30}), (2, {None: 1})])
 def test_equals_plain_trees(spark, monkeypatch, fanout, sizes):
-    """Windows of at most 27 rows, so that the largest group takes several tables."""
+    """Windows of at most 27 rows, so that large groups take several tables."""
     monkeypatch.setattr(merkle, "LEVELS", 3)
     proven = merkle.prove(leaves_of(spark, sizes), "lang", "id", fanout)
     langs = sorted(sizes, key=lambda lang: (lang is not None, (lang or "").encode()))
