@@ -235,13 +235,17 @@ def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.cohort_retention(warehouse_transactions(raw_transactions(spark, tables_dir)))
 
 
-def sales_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales per product hierarchy node; a document delivered twice counts once.
+def distinct_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted purchase events; a document delivered twice counts once.
 
     Purchases are picked before copies are removed, so only they are shuffled whole.
     """
-    purchases = raw_transactions(spark, tables_dir).where(F.col("action") == "purchase").dropDuplicates(["_id"])
-    events = warehouse_transactions(purchases).withColumnRenamed("access_day", "stamp")
+    return warehouse_transactions(raw_transactions(spark, tables_dir).where(F.col("action") == "purchase").dropDuplicates(["_id"]))
+
+
+def sales_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per product hierarchy node; a document delivered twice counts once."""
+    events = distinct_purchases(spark, tables_dir).withColumnRenamed("access_day", "stamp")
     return activity.sales_stats(events, ["stamp", *PRODUCT_KEYS])
 
 

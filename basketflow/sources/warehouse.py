@@ -18,7 +18,7 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +31,12 @@ LOAD_COLUMN = "load_id"
 LOADS = "name string, load_id string, finished long, replaces array<string>, rows map<string, long>"
 
 
+def in_batches(batch_column: str, batches: list[str | None]) -> Column:
+    """Whether a row belongs to one of the batches; None stands for rows without one."""
+    named = F.coalesce(F.col(batch_column).isin([batch for batch in batches if batch is not None]), F.lit(False))
+    return named | F.isnull(batch_column) if None in batches else named
+
+
 class Warehouse:
     """A database of partitioned Parquet tables at ``location``."""
 
@@ -65,24 +71,35 @@ class Warehouse:
         """Create a table for ``load`` when absent."""
         return self.ensure_table(table, StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())]), batch_column, LOAD_COLUMN)
 
-    def table(self, table: str) -> DataFrame:
+    def table(self, table: str, finished: list | None = None) -> DataFrame:
         """The rows of a table; of a loaded one, those of finished loads that no later load replaced.
 
-        Which loads count is known before the scan, so only their partitions are read.
+        Which loads count is known before the scan, so only their partitions are read. Give the
+        ``finished`` loads to see several tables at the same moment.
         """
         rows = self.spark.table(self.qualified(table))
         if LOAD_COLUMN not in rows.columns:
             return rows
         batch_column = rows.columns[-2]
-        loads = [load for load in self.finished_loads() if table in load.rows]
+        return rows.where(self._visible(table, batch_column, self.finished_loads() if finished is None else finished)).drop(LOAD_COLUMN)
+
+    def replaced_rows(self, table: str) -> DataFrame:
+        """Rows of finished loads that later loads replaced, with their load_id; they are still on disk."""
+        rows, loads = self.spark.table(self.qualified(table)), self.finished_loads()
+        ended = F.col(LOAD_COLUMN).isin([load.load_id for load in loads])
+        return rows.where(ended & ~self._visible(table, rows.columns[-2], loads))
+
+    @staticmethod
+    def _visible(table: str, batch_column: str, finished: list) -> Column:
+        loads = [load for load in finished if table in load.rows]
         visible = F.col(LOAD_COLUMN).isin([load.load_id for load in loads])
         replaced = {batch: load for load in loads for batch in load.replaces}
         for last in {load.load_id: load for load in replaced.values()}.values():
             older = [load.load_id for load in loads[:loads.index(last)]]
             batches = [batch for batch, load in replaced.items() if load is last]
             if older:
-                visible &= ~(F.col(LOAD_COLUMN).isin(older) & F.coalesce(F.col(batch_column).isin(batches), F.lit(False)))
-        return rows.where(visible).drop(LOAD_COLUMN)
+                visible &= ~(F.col(LOAD_COLUMN).isin(older) & in_batches(batch_column, batches))
+        return visible
 
     def finished_loads(self) -> list:
         """The list of loads, from the first to finish to the last: one small row per load."""
@@ -92,12 +109,14 @@ class Warehouse:
         return sorted(rows, key=lambda load: (load.finished, load.load_id))
 
     def load(self, name: str, outputs: dict[str, tuple[DataFrame, StructType]], batch_column: str,
-             replaces: list[str] | None = None) -> dict[str, int]:
+             replaces: list[str | None] | None = None, seen: list | None = None) -> dict[str, int]:
         """Write rows to several tables so that they appear together; returns each table's row count.
 
         ``outputs`` maps a table to its rows and schema. A finished load of this ``name`` is
         left as it is. ``replaces`` lists batches whose older rows disappear at the same moment,
-        also where there are no new ones; their files stay until someone removes them.
+        also where there are no new ones; their files stay until someone removes them. None stands
+        for rows without a batch. If the new rows were made from the older ones, give the finished
+        loads ``seen`` at that time: later loads are then kept, even if they end before this one.
         """
         done = next((load for load in self.finished_loads() if load.name == name), None)
         if done:
@@ -121,7 +140,7 @@ class Warehouse:
             return int(found["rows"])
 
         counts = run_concurrently({table: (lambda t=table, out=out: write(t, *out)) for table, out in outputs.items()})
-        entry = [(name, load_id, time.time_ns(), replaces or [], counts)]
+        entry = [(name, load_id, seen[-1].finished + 1 if seen else time.time_ns(), replaces or [], counts)]
         self.spark.createDataFrame(entry, LOADS).coalesce(1).write.parquet(f"{self.location}/finished-loads/{load_id}")
         return counts
 

@@ -115,11 +115,16 @@ def incremental_ingest_users_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.schema(USER_CONTRACT.schema()).parquet(sink)
 
 
+def stream_into_new_warehouse(spark: SparkSession, tables_dir: str, run_dir: str) -> Warehouse:
+    """A new warehouse with all event and user documents, and their rejects, loaded as streams."""
+    warehouse = new_warehouse(spark, run_dir)
+    for contract in (TRANSACTION_CONTRACT, USER_CONTRACT):
+        warehouse.ensure_loaded_table(contract.name, table_schema(contract), BATCH_COLUMN)
+    paths = [file_stream_path(table_path(tables_dir, table)) for table in ("transaction_docs", "user_docs")]
+    incremental_warehouse_load(spark, *paths, warehouse, run_dir)
+    return warehouse
+
+
 def incremental_warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream all event and user documents into a new warehouse; returns its transaction table."""
-    run = new_run_dir(spark, "stream-warehouse")
-    warehouse = new_warehouse(spark, run)
-    paths = [file_stream_path(table_path(tables_dir, table)) for table in ("transaction_docs", "user_docs")]
-    warehouse.ensure_loaded_table(TRANSACTION_CONTRACT.name, table_schema(TRANSACTION_CONTRACT), BATCH_COLUMN)
-    incremental_warehouse_load(spark, *paths, warehouse, run)
-    return warehouse.table(TRANSACTION_CONTRACT.name)
+    return stream_into_new_warehouse(spark, tables_dir, new_run_dir(spark, "stream-warehouse")).table(TRANSACTION_CONTRACT.name)
