@@ -1,8 +1,8 @@
 """Main text of web pages by a linear-chain conditional random field.
 
 A page is cut into leaf blocks: runs of text with no block-level tag inside. Each
-block is described by the elements it stands in (tags, and words of their class,
-id and role) and by its text (length, links, a leading copyright sign). The model gives every
+block is described by the elements it stands in (tags, and their classes, ids and
+roles, whole and word by word) and by its text (length, links, a leading copyright sign). The model gives every
 block a score for being main text, and one for each step between neighbours, as
 articles and menus come in runs. It is trained on labelled pages; Viterbi decoding
 finds the best labels of a page as a whole.
@@ -18,14 +18,17 @@ page has no text.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm.tables import sample_by_hash
+from basketflow.llm.layouts import labelled_pages
+from basketflow.llm.tables import read_table, sample_by_hash
 from basketflow.llm.words import of_each
 
 LABEL = "data-main"
@@ -48,10 +51,56 @@ class Block(NamedTuple):
     main: bool
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The leaf blocks of a page, in order, without empty ones."""
+class Element(NamedTuple):
+    """An open element: its tag and features, whether it is labelled as main text, and the block-level tag nearest to its text."""
+
+    tag: str
+    features: list[str]
+    main: bool
+    block: str
+
+
+class OpenElements(list[Element]):
+    """The elements around a place in the page, outermost first.
+
+    Where each tag stands, and how many elements have each feature, is kept up to date, so
+    deeply nested pages take no longer.
+    """
+
+    def __init__(self) -> None:
+        self.places: dict[str, list[int]] = {}
+        self.features: Counter[str] = Counter()
+
+    def start(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self))
+        self.features.update(element.features)
+        self.append(element)
+
+    def end(self, tag: str) -> None:
+        """Closes the innermost element with this tag, if any, and all in it."""
+        if not self.places.get(tag):
+            return
+        for _ in range(len(self) - self.places[tag][-1]):
+            closed = self.pop()
+            self.places[closed.tag].pop()
+            for feature in closed.features:
+                self.features[feature] -= 1
+                if not self.features[feature]:
+                    del self.features[feature]
+
+    def ends_at_sibling(self, tag: str) -> bool:
+        """Whether an element with this tag is open, and no table or list has been opened in it."""
+        at = self.places.get(tag)
+        return bool(at) and not any(self.places.get(t, [])[-1:] > at[:1] for t in ("table", "ul", "ol", "dl") if t != tag)
+
+
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The leaf blocks of a page, in order, without empty ones.
+
+    Only ``known`` features of the elements around them are kept, if given.
+    """
     blocks: list[Block] = []
-    open_elements: list[tuple[str, list[str], bool]] = []  # tag, features, labelled as main
+    open_elements = OpenElements()
     parts: list[str] = []
     linked = 0
 
@@ -59,21 +108,16 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, _features(text, linked, open_elements), bool(open_elements) and open_elements[-1][2]))
+            blocks.append(Block(text, _features(text, linked, open_elements), bool(open_elements) and open_elements[-1].main))
         parts.clear()
         linked = 0
 
-    def end(tag: str) -> None:
-        names = [e[0] for e in open_elements]
-        if tag in names:
-            del open_elements[len(names) - 1 - names[::-1].index(tag) :]
-
     at = 0
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at : found.start() if found else len(html)]
         parts.append(text)
-        if any(e[0] == "a" for e in open_elements[-3:]):
+        if any(e.tag == "a" for e in open_elements[-3:]):
             linked += len(text)
         if not found:
             break
@@ -90,27 +134,27 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if closing:
-            end(tag)
+            open_elements.end(tag)
             continue
         for left_open, by in IMPLIED.items():
-            if tag in by if by else tag not in INLINE:
-                names = [e[0] for e in open_elements]
-                if left_open in names and not {"table", "ul", "ol", "dl"} & set(names[names.index(left_open) :]) - {left_open}:
-                    end(left_open)
+            if (tag in by if by else tag not in INLINE) and open_elements.ends_at_sibling(left_open):
+                open_elements.end(left_open)
         if tag not in VOID:
             given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-            main = given.pop(LABEL, "yes" if open_elements and open_elements[-1][2] else "no") == "yes"
-            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(given.values())).lower())
-            open_elements.append((tag, [f"<{tag}>", *(f".{w}" for w in words)], main))
+            parent = open_elements[-1] if open_elements else Element("", [], False, "")
+            main = given.pop(LABEL, "yes" if parent.main else "no") == "yes"
+            names = " ".join(given.values())
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+            features = [f"<{tag}>", *(f".{name}" for name in names.lower().split()), *(f"~{word}" for word in words)]
+            open_elements.start(Element(tag, [f for f in features if known is None or f in known], main, parent.block if tag in INLINE else tag))
     close_block()
     return blocks
 
 
-def _features(text: str, linked: int, elements: list[tuple[str, list[str], bool]]) -> list[str]:
+def _features(text: str, linked: int, elements: OpenElements) -> list[str]:
     words = text.count(" ") + 1
-    outer = {f for _, features, _ in elements for f in features}
-    last = next((tag for tag, *_ in reversed(elements) if tag not in INLINE), "")
-    return [*sorted(outer), f"in {last}", f"words {min(words.bit_length(), 6)}", f"links {min(4, 4 * linked // max(len(text), 1))}",
+    last = elements[-1].block if elements else ""
+    return [*sorted(elements.features), f"in {last}", f"words {min(words.bit_length(), 6)}", f"links {min(4, 4 * linked // max(len(text), 1))}",
             f"copyright {text[0] == chr(169)}", "any"]
 
 
@@ -122,7 +166,7 @@ class Model(NamedTuple):
 
     def extract(self, html: str) -> str:
         """The main text of a page: its blocks, joined by one space."""
-        blocks = leaf_blocks(html)
+        blocks = leaf_blocks(html, self.weights)
         best, back = np.zeros(2), []
         for block in blocks:
             ways = best[:, None] + (self.steps if back else np.zeros((2, 2)))
@@ -184,3 +228,8 @@ def extract_text(pages: DataFrame, labelled: DataFrame, sample: int = 600) -> Da
     model = train(sorted(row["html"] for row in sample_by_hash(labelled.where("html IS NOT NULL"), "html", sample).collect()))
     text = of_each(F.col("html"), lambda html: (model.extract(html.decode("utf-8", "replace")),), "text string")
     return pages.select("page_id", "url", text["text"].alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def extract_text_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of the pages, by a model trained on documents laid out as labelled pages."""
+    return extract_text(read_table(spark, tables, "pages"), labelled_pages(read_table(spark, tables, "documents")))
