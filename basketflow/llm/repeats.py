@@ -38,6 +38,10 @@ from basketflow.llm.words import utf8
 WINDOW, ANCHOR, SIDE = 50, 20, 15
 #: Windows hashed, bytes settled before the shuffle, and bytes put into suffix order at a time.
 CHUNK, BATCH, SORTED = 1 << 20, 1 << 23, 1 << 20
+#: Bytes of text, on average, whose segments meet in one group. A group is held in memory whole.
+GROUP = 1 << 22
+#: Texts whose marks are unpacked at a time: a text that repeats throughout has a mark for every 15 bytes or so.
+TEXTS = 500
 #: Different segments of one anchor beyond which they are dealt out by window.
 WIDE = 8000
 LAST_ID = 2**63 - 1
@@ -247,6 +251,13 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield marked()
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def _marks_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple]]]:
     """Each row's text and those of its marks (start, end, body, anchor, wide) that are for this text."""
     marks = batch["marks"]
@@ -262,7 +273,7 @@ def _marks_of(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple]]]:
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of open segments, under their anchor, or window by window under its hash."""
-    for batch in batches:
+    for batch in _few(batches):
         rows = []
         for doc, text_hash, (text, marks) in zip(batch["doc"].to_pylist(), batch["text_hash"].to_pylist(), _marks_of(batch), strict=True):
             for start, end, _, anchor, wide in marks:
@@ -288,7 +299,7 @@ def _removed(marks: list[tuple]) -> list[int]:
 
 def _apply(keep_text: bool) -> Callable:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for text, marks in _marks_of(batch):
                 edges = _removed(marks)
@@ -302,6 +313,12 @@ def _apply(keep_text: bool) -> Callable:
     return apply
 
 
+def _groups(rows: DataFrame) -> int:
+    """Into how many groups the segments of ``rows`` (text) are dealt: more texts make more groups, not larger ones."""
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP + 1)
+
+
 def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """Removes repeated passages from every row of ``docs`` (doc_id, text).
 
@@ -309,13 +326,11 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     (removed stretches) and kept: the text that is left, or its SHA-256 if not
     ``keep_text``. Characters cut in two are dropped from the text, not from the hash.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     text_hash = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0)).alias("text_hash")
     rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), text_hash, utf8("text").alias("text"), F.struct(*others).alias("row"))
 
-    packed = rows.select("doc", "text_hash", "text").mapInArrow(_cut(parts), "part int, segments binary")
+    packed = rows.select("doc", "text_hash", "text").mapInArrow(_cut(_groups(rows)), "part int, segments binary")
     marks = stored(packed.groupBy("part").applyInArrow(_meet, MARK), "repeats")
 
     def with_marks(marks: DataFrame, how: str) -> DataFrame:

@@ -68,3 +68,14 @@ def test_rows_without_id_get_their_own_marks_only(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_apply", counting)
     counts = [r["n_removed"] for r in repeats.remove_repeats(docs).collect() if r["row"]["doc_id"] is None]
     assert 0 < min(counts) and max(counts) < max(map(len, texts))
+
+
+def test_more_text_makes_more_groups_not_larger_ones(spark, monkeypatch):
+    dealt, cut = [], repeats._cut
+    monkeypatch.setattr(repeats, "_cut", lambda parts: dealt.append(parts) or cut(parts))
+    monkeypatch.setattr(repeats, "GROUP", 1000, raising=False)
+    texts = [" ".join(f"word{i * j}" for j in range(1, 30)) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts + texts)], "doc_id long, text string")
+    left = {r["row"]["doc_id"]: r["kept"] for r in repeats.remove_repeats(docs).collect()}
+    assert all(left[i + len(texts)] == "" for i in range(len(texts)))
+    assert dealt[0] >= 2 * sum(map(len, texts)) // 1000 > 8
