@@ -11,7 +11,8 @@ with a smaller id. Strings are judged on the texts as given.
    edges of repeated passages. Their text (at most 80 bytes each) is put into suffix
    order. Breadth-first backward extension on the Burrows-Wheeler transform splits the
    suffixes by common prefixes of 1, 2, 3... bytes and stops at 50: suffixes still
-   together start with the same window.
+   together start with the same window. Each step takes as many bytes at once as the
+   prefixes have already, so six steps do.
 
 Each task settles equal segments among its own texts before the shuffle, so a passage
 that stands everywhere sends one row per task. Anchors with very many different
@@ -37,7 +38,9 @@ from basketflow.llm.words import utf8
 
 WINDOW, ANCHOR, SIDE = 50, 20, 15
 #: Windows hashed, bytes settled before the shuffle, and bytes put into suffix order at a time.
-CHUNK, BATCH, SORTED = 1 << 20, 1 << 23, 1 << 20
+CHUNK, BATCH, SORTED = 1 << 20, 1 << 23, 1 << 18
+#: Places and ranks below this fit into one number together with others.
+PLACES = 1 << 21
 #: Bytes of text, on average, whose segments meet in one group. A group is held in memory whole.
 GROUP = 1 << 22
 #: Texts whose marks are unpacked at a time: a text that repeats throughout has a mark for every 15 bytes or so.
@@ -69,19 +72,21 @@ def segments(text: bytes, doc: int, first: int = 0) -> list[np.ndarray]:
     n = len(text) - ANCHOR + 1
     hashes = eight[:n] * ODD[0]
     for i, at in enumerate((8, 12), 1):
-        hashes = ((hashes ^ hashes >> np.uint64(32)) + eight[at : at + n]) * ODD[i]
+        hashes ^= hashes >> np.uint64(32)
+        hashes += eight[at : at + n]
+        hashes *= ODD[i]
     hashes ^= hashes >> np.uint64(29)
 
-    # The leftmost smallest hash in ever wider windows.
-    least, place, wide = hashes, np.arange(n, dtype=np.int32), 1
+    # The smallest hash in ever wider windows. Its last bits give way to its place, so the leftmost of equal ones is taken.
+    low = np.uint64(PLACES - 1)
+    least, wide = hashes & ~low | np.arange(n, dtype=np.uint64), 1
     while wide < WINDOW - ANCHOR + 1:
         step = min(wide, WINDOW - ANCHOR + 1 - wide)
-        later = least[step:] < least[:-step]
-        least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[:-step], least[step:])
         wide += step
-    edges = np.flatnonzero(place[1:] != place[:-1]) + 1
-    start, end = np.append(0, edges), np.append(edges, len(place))
-    at = place[start].astype(np.int64)
+    edges = np.flatnonzero(least[1:] != least[:-1]) + 1
+    start, end = np.append(0, edges), np.append(edges, len(least))
+    at = (least[start] & low).astype(np.int64)
 
     found = np.zeros(len(at), SEGMENT)
     found["anchor"], found["doc"], found["start"], found["windows"] = hashes[at], doc, start + first, end - start
@@ -104,12 +109,14 @@ def _settle(rows: np.ndarray) -> np.ndarray:
 
 
 def _pack(rows: np.ndarray) -> bytes:
-    """Segments byte plane by byte plane, which compresses well."""
-    return np.ascontiguousarray(rows.view(np.uint8).reshape(len(rows), -1).T).tobytes()
+    """Segments byte plane by byte plane, which compresses well, after their number."""
+    planes = np.ascontiguousarray(rows.view(np.uint8).reshape(len(rows), -1).T)
+    return len(rows).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(SEGMENT.itemsize, -1)
+    size = int.from_bytes(data[:4], "little") * SEGMENT.itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], size, "zstd"), np.uint8).reshape(SEGMENT.itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(SEGMENT)
 
 
@@ -123,7 +130,10 @@ def _cut(parts: int) -> Callable:
             rows = _settle(np.concatenate(held))
             # What is settled only passes through: it may go anywhere.
             part = np.where(rows["settled"] == 1, rows["body"], rows["anchor"]) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
+            for field in ("anchor", "left", "right"):
+                rows[field][rows["settled"] == 1] = 0
+            # In the order of the texts, documents and places compress well.
+            order = np.lexsort((rows["start"], rows["doc"], part))
             rows, part = rows[order], part[order]
             edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             return pa.record_batch({"part": pa.array(part[edges].astype(np.int32)), "segments": pa.array(
@@ -177,32 +187,43 @@ def _meet(part: pa.Table) -> pa.Table:
 
 
 def equal_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each 50-byte window of ``texts``: text, place in it, and a class that equal windows share."""
+    """For each 50-byte window of ``texts`` (under 2 MB in all): text, place in it, and a class that equal windows share."""
     sizes = np.array([len(t) for t in texts])
     # No UTF-8 text holds the byte that parts them, so no window across two texts equals one inside a text.
     data = b"\xff".join(texts) + b"\xff" * 2 * WINDOW
     n = int(sizes.sum()) + len(texts)
+    if n >= PLACES:
+        raise ValueError(f"{n} bytes are too many to be put into suffix order at once")
 
-    # Suffixes in the order of their first 64 bytes, by doubling.
+    # Suffixes in the order of their first 72 bytes: by 8 bytes, then by the ranks of three parts.
     keys = _numbers(data)[:n].byteswap()
-    for reach in (8, 16, 32, 64):
+    for reach in (8, 24, 72):
         order = np.argsort(keys)
-        if reach < 64:
-            rank = np.zeros(n + reach, np.uint64)
-            rank[order] = np.cumsum(np.append(True, keys[order][1:] != keys[order][:-1]))
-            keys = rank[:n] << np.uint64(32) | rank[reach:]
-
-    # Backward extension: a byte put before the suffixes of an interval leads to an interval
-    # of suffixes one byte longer. The transform gives these steps; all intervals take one at a time.
+        if reach < 72:
+            keys = keys[order]
+            rank = np.zeros(n + 2 * reach, np.uint64)
+            rank[order] = np.cumsum(np.append(True, keys[1:] != keys[:-1]))
+            keys = (rank[:n] * np.uint64(PLACES) + rank[reach : n + reach]) * np.uint64(PLACES) + rank[2 * reach :]
+
+    # Backward extension: bytes put before the suffixes of an interval lead to an interval of
+    # suffixes longer by as many. The transform gives these steps; all intervals take one at a time.
     place = np.empty(n + 1, np.int32)
-    place[order], place[n] = np.arange(n), n
-    follower = place[order + 1]  # where the suffix without its first byte stands
+    place[order], place[n] = np.arange(n, dtype=np.int32), n
     first = np.frombuffer(data, np.uint8)[order]
     edge = np.append(True, first[1:] != first[:-1])
-    apart = edge
-    for _ in range(1, WINDOW):
-        interval = np.append(np.cumsum(apart, dtype=np.int32), np.int32(0))[follower]
-        apart = edge | np.append(True, interval[1:] != interval[:-1])
+    follower = np.append(place[order + 1], np.int32(n))  # where the suffix without its first byte stands
+
+    def extended(before: np.ndarray, apart: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Where intervals begin, if prefixes parted by ``before`` go on with those parted by ``apart`` at ``after``."""
+        interval = np.append(np.cumsum(apart, dtype=np.int32), np.int32(0))[after[:n]]
+        return before | np.append(True, interval[1:] != interval[:-1])
+
+    # Prefixes of 1, 3, 6, 12, 25 and 50 bytes: doubled, and one byte more for each 1 in the binary WINDOW.
+    apart, after = edge, follower
+    for bit in f"{WINDOW:b}"[1:]:
+        apart, after = extended(apart, apart, after), after[after]
+        if bit == "1":
+            apart, after = extended(edge, apart, follower), after[follower]
     group = np.empty(n, np.int64)
     group[order] = np.cumsum(apart)
 
@@ -339,10 +360,11 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         of_doc = marks.groupBy("doc", "text_hash").agg(F.collect_set(mark).alias("marks"))
         return rows.join(of_doc, ["doc", "text_hash"], how)
 
-    excerpts = with_marks(marks.where("anchor IS NOT NULL"), "inner").select("doc", "text_hash", "text", "marks").mapInArrow(
+    # With all columns of ``rows`` in both joins, the texts are shuffled once for the two.
+    excerpts = with_marks(marks.where("anchor IS NOT NULL"), "inner").mapInArrow(
         _excerpts, "anchor long, doc long, start long, excerpt binary, text_hash long")
     edges = excerpts.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_extend, MARK)
-    final = with_marks(marks.where("anchor IS NULL").union(edges), "left").select("row", "text", "marks")
+    final = with_marks(marks.where("anchor IS NULL").union(edges), "left")
     kind = final.schema["row"].dataType.simpleString()
     return final.mapInArrow(_apply(keep_text), f"row {kind}, n_bytes long, n_removed long, n_spans long, kept string")
 

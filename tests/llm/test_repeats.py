@@ -1,5 +1,6 @@
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -79,3 +80,12 @@ def test_more_text_makes_more_groups_not_larger_ones(spark, monkeypatch):
     left = {r["row"]["doc_id"]: r["kept"] for r in repeats.remove_repeats(docs).collect()}
     assert all(left[i + len(texts)] == "" for i in range(len(texts)))
     assert dealt[0] >= 2 * sum(map(len, texts)) // 1000 > 8
+
+
+def test_window_classes_take_few_passes(monkeypatch):
+    passes, cumsum = [], np.cumsum
+    monkeypatch.setattr(np, "cumsum", lambda *args, **kwargs: passes.append(1) or cumsum(*args, **kwargs))
+    shared = bytes(range(65, 115))
+    _, _, group = repeats.equal_windows([shared, b"_" + shared, shared[:49] + b"_", b"_" + shared[1:]])
+    assert [int((group == g).sum()) for g in group] == [2, 1, 2, 1, 1]
+    assert len(passes) < 20
