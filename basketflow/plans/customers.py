@@ -43,8 +43,12 @@ def train_propensity(transactions: DataFrame, cutoff: dt.date) -> PipelineModel:
     examples = known.withColumn("label", F.col("purchased").cast("double"))
     if examples.isEmpty():
         raise ValueError(f"no activity more than {OUTCOME_DAYS} days before {cutoff} to learn from")
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
-                            LogisticRegression(regParam=0.01)]).fit(examples)
+    model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
+                             LogisticRegression(regParam=0.01)]).fit(examples)
+    # A model fresh from training holds its session, which can't be sent to tasks once it has observed a query.
+    path = new_run_dir(transactions.sparkSession, "propensity-model")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score_accounts(model: PipelineModel, activity: DataFrame) -> DataFrame:

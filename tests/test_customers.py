@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketflow.operators import customers
@@ -45,6 +46,7 @@ def test_forecast_learns_from_history_alone(spark):
     rows = [(f"u{i}", str(dt.date(2024, 1, 1) + dt.timedelta(days=7 * week + i % 7)), "purchase" if i % 3 == 0 else "view")
             for i in range(60) for week in range(12)]
     events = spark.createDataFrame([*rows, ("late", "2024-03-05", "purchase"), ("bad", "2024-1-5", "view")], "user_id string, access_day string, action string")
+    events.observe(Observation("events"), F.count("user_id").alias("rows")).collect()  # training must work in such a session too
     day = dt.date(2024, 3, 1)
     scored = {r.user_id: (r.score, r.purchased) for r in cu.score_accounts(cu.train_propensity(events, day), cu.with_outcome(events, day)).collect()}
     assert set(scored) == {f"u{i}" for i in range(60)}
